@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_rows_match, duck_rows
-from tripmart.plans import gold, gold_sql, silver, silver_sql
+from tripmart.plans import bronze, gold, gold_sql, quality, quality_sql, silver, silver_sql
 
 CASES = [
     (silver.conform_trips, silver_sql.CONFORM_TRIPS_SQL),
@@ -36,3 +36,25 @@ def test_job_matches_reference_sql(spark, sf01, job, sql):
     cols, expected = duck_rows(sf01, sql)
     assert result.columns == cols
     assert_rows_match([tuple(r) for r in result.collect()], expected)
+
+
+MORE_CASES = [
+    (quality.cleaning_reject_counts, quality_sql.CLEANING_REJECT_COUNTS_SQL),
+    (quality.duplicate_trip_rows, quality_sql.DUPLICATE_TRIP_ROWS_SQL),
+    (quality.late_batch_rows, quality_sql.LATE_BATCH_ROWS_SQL),
+    (quality.unknown_zone_trips, quality_sql.UNKNOWN_ZONE_TRIPS_SQL),
+    (quality.row_key_collisions, quality_sql.ROW_KEY_COLLISIONS_SQL),
+    (quality.resend_change_summary, quality_sql.RESEND_CHANGE_SUMMARY_SQL),
+    (bronze.batch_row_counts, quality_sql.BATCH_ROW_COUNTS_SQL),
+    (bronze.negative_counts, quality_sql.NEGATIVE_COUNTS_SQL),
+    (bronze.timestamp_range, quality_sql.TIMESTAMP_RANGE_SQL),
+    (bronze.distinct_vendor_ids, quality_sql.DISTINCT_VENDOR_IDS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[job.__name__ for job, _ in MORE_CASES])
+def test_quality_job_matches_reference_sql(spark, sf01, job, sql):
+    result = job(spark, sf01)
+    cols, expected = duck_rows(sf01, sql)
+    assert result.columns == cols
+    assert_rows_match([tuple(r) for r in result.collect()], expected)
