@@ -26,8 +26,12 @@ from tripmart.operators.conform import conform_silver, union_by_name
 from tripmart.schema import AIRPORT_RATE_CODES, ROW_KEY_COLUMNS, SILVER_COLUMNS
 
 
-def add_trip_features(df: DataFrame, loaded_utc: str) -> DataFrame:
-    """Duration, speed, tip percent, calendar parts, airport flag, row key and load stamp."""
+def add_trip_features(df: DataFrame, loaded_utc: str | F.Column) -> DataFrame:
+    """Duration, speed, tip percent, calendar parts, airport flag, row key and load stamp.
+
+    ``loaded_utc`` is the run's ISO-8601 UTC text, or a column computing it
+    (a stream stamps each micro-batch).
+    """
     minutes = trip_duration_minutes("pickup_datetime", "dropoff_datetime")
     with_minutes = df.withColumn("trip_duration_minutes", minutes)
     parts = calendar_parts("pickup_datetime")
@@ -40,12 +44,12 @@ def add_trip_features(df: DataFrame, loaded_utc: str) -> DataFrame:
             "pickup_month": parts["pickup_month"],
             "is_airport_trip": airport_flag("ratecode_id", AIRPORT_RATE_CODES),
             "row_id": row_fingerprint(df, ROW_KEY_COLUMNS),
-            "silver_loaded_utc": F.lit(loaded_utc),
+            "silver_loaded_utc": F.lit(loaded_utc) if isinstance(loaded_utc, str) else loaded_utc,
         }
     )
 
 
-def silver_from_raw(raw: DataFrame, loaded_utc: str) -> DataFrame:
+def silver_from_raw(raw: DataFrame, loaded_utc: str | F.Column) -> DataFrame:
     """Silver rows of one delivery: conform, clean, derive; 28 columns in order."""
     return add_trip_features(clean_trips(conform_silver(raw)), loaded_utc).select(*SILVER_COLUMNS)
 
