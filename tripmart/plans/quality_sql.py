@@ -20,10 +20,9 @@ SELECT batch_month, rule, CAST(count(*) AS BIGINT) AS rejected_rows
 FROM labelled WHERE rule IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
 
 DUPLICATE_TRIP_ROWS_SQL = """SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID,
-  DOLocationID, fare_amount, batch_month, CAST(count(*) AS BIGINT) AS copies
-FROM trip_records
-GROUP BY ALL
-HAVING count(*) > 1"""
+  DOLocationID, fare_amount, batch_month, copies
+FROM (SELECT *, CAST(count(*) AS BIGINT) AS copies FROM trip_records GROUP BY ALL)
+WHERE copies > 1"""
 
 _LATE = """SELECT batch_year, batch_month, CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
     CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month
