@@ -61,10 +61,10 @@ def filter_required(df: DataFrame, cols: Sequence[str] = REQUIRED_COLUMNS) -> Da
 
 
 def filter_positive(df: DataFrame, cols: Sequence[str] = POSITIVE_COLUMNS) -> DataFrame:
-    """Keep rows where every one of ``cols`` is greater than zero."""
+    """Keep rows where every one of ``cols`` is greater than zero (NULL fails)."""
     cond = F.lit(True)
     for name in cols:
-        cond = cond & positive(name)
+        cond = cond & (F.col(name) > 0)
     return df.filter(cond)
 
 
@@ -101,14 +101,18 @@ def reject_reason() -> Column:
 
 
 def valid_trip() -> Column:
-    """True when a conformed row passes every silver rule."""
+    """Filter condition: a conformed row passes every silver rule.
+
+    Written as plain comparisons (a NULL comparison fails a filter anyway)
+    so the fare and distance bounds reach the Parquet scan as pushed filters.
+    """
     lo, hi = PASSENGER_RANGE
     return (
         required_present()
-        & positive("fare_amount")
-        & positive("trip_distance")
-        & in_range("passenger_count", lo, hi)
-        & time_order()
+        & (F.col("fare_amount") > 0)
+        & (F.col("trip_distance") > 0)
+        & F.col("passenger_count").between(lo, hi)
+        & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
     )
 
 
