@@ -89,3 +89,26 @@ def test_publish_reports_copy_counts(spark):
     assert counts == {"one": 1, "two": 3}
     write_overwrite(tables["one"], os.path.join(root, "two"))
     assert read_stored(spark, os.path.join(root, "two")).count() == 1
+
+
+def test_tolerant_scan_records_unreadable_batches(spark):
+    from tripmart.operators.profile import batch_row_counts
+    from tripmart.sources.batches import NoReadableBatchError, scan_tolerant
+
+    root = tempfile.mkdtemp(prefix="bronze-")
+    good = os.path.join(root, "month=01")
+    spark.createDataFrame([(2023, 1, 1.0)], "batch_year int, batch_month int, fare_amount double") \
+        .write.parquet(good)
+    # A folder holding a file that is not Parquet, made up for the test.
+    broken = os.path.join(root, "month=02")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as handle:
+        handle.write("not parquet")
+    missing = os.path.join(root, "month=03")
+    result = scan_tolerant(spark, [("2023-01", good), ("2023-02", broken), ("2023-03", missing)])
+    assert [b.name for b in result.batches] == ["2023-01"]
+    assert sorted(r.batch for r in result.errors.collect()) == ["2023-02", "2023-03"]
+    assert all(r.error for r in result.errors.collect())
+    assert batch_row_counts(result.batches).collect()[0].row_count == 1
+    with pytest.raises(NoReadableBatchError):
+        scan_tolerant(spark, [("2023-03", missing)])
