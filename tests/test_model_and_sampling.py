@@ -106,3 +106,22 @@ def test_missing_features_are_named(spark, sf001):
         tip.score(table, model)
     check = tip.feature_check(table.columns, tip.model_features(model), spark)
     assert check.filter("present").count() == 1
+
+
+def test_profile_operators_work_on_other_tables(spark, sf001):
+    from tripmart.operators import profile
+    from tripmart.sources.tables import Delivery, read_table
+
+    events = read_table(spark, sf001, "events").withColumns(
+        {"batch_year": F.year("ts"), "batch_month": F.month("ts")}
+    )
+    delivery = [Delivery("events", events)]
+    counts = profile.batch_row_counts(delivery)
+    assert counts.agg(F.sum("row_count")).collect()[0][0] == events.count()
+    nulls = profile.null_counts(delivery)
+    assert set(r.column_name for r in nulls.collect()) == {
+        "event_id", "ts", "user_id", "event_type", "value", "props"}
+    stats = profile.numeric_stats(delivery, columns=["value"]).collect()
+    want = events.groupBy("batch_year", "batch_month").agg(F.max("value").alias("m")).collect()
+    assert {(r.batch_year, r.batch_month): r.max_value for r in stats} == {
+        (r.batch_year, r.batch_month): (None if r.m is None else round(r.m, 4)) for r in want}
