@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_rows_match, duck_rows
-from tripmart.plans import bronze, gold, gold_sql, quality, quality_sql, silver, silver_sql
+from tripmart.plans import bronze, gold, gold_sql, load, model, monthly, quality, quality_sql, silver, silver_sql
 
 CASES = [
     (silver.conform_trips, silver_sql.CONFORM_TRIPS_SQL),
@@ -49,6 +49,16 @@ MORE_CASES = [
     (bronze.negative_counts, quality_sql.NEGATIVE_COUNTS_SQL),
     (bronze.timestamp_range, quality_sql.TIMESTAMP_RANGE_SQL),
     (bronze.distinct_vendor_ids, quality_sql.DISTINCT_VENDOR_IDS_SQL),
+    (bronze.bronze_union_positional, quality_sql.BRONZE_UNION_POSITIONAL_SQL),
+    (bronze.bronze_union_by_name, quality_sql.BRONZE_UNION_BY_NAME_SQL),
+    (bronze.bronze_validation, quality_sql.BRONZE_VALIDATION_SQL),
+    (bronze.bronze_tolerant_scan, quality_sql.BRONZE_TOLERANT_SCAN_SQL),
+    (model.hourly_feature_table, gold_sql.HOURLY_FEATURE_TABLE_SQL),
+    (model.location_feature_table, gold_sql.LOCATION_FEATURE_TABLE_SQL),
+    (model.scoring_inputs_enriched, gold_sql.SCORING_INPUTS_ENRICHED_SQL),
+    (load.silver_partitioned_write, gold_sql.SILVER_PARTITIONED_WRITE_SQL),
+    (load.gold_publish, gold_sql.GOLD_PUBLISH_SQL),
+    (monthly.monthly_batch_run, gold_sql.MONTHLY_BATCH_RUN_SQL),
 ]
 
 

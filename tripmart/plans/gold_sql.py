@@ -90,3 +90,43 @@ FROM (VALUES ('gold_hourly_stats', (SELECT CAST(count(*) AS BIGINT) FROM silver)
                                      WHERE pickup_datetime >= TIMESTAMP '2020-01-01 00:00:00'))
      ) AS t(table_name, gold_trips), counts c
 ORDER BY t.table_name"""
+
+HOURLY_FEATURE_TABLE_SQL = f"""SELECT pickup_hour, pickup_dayofweek, avg_fare AS g_avg_fare_hour,
+  avg_tip_pct AS g_avg_tip_pct_hour, avg_trip_duration_minutes AS g_avg_duration_hour,
+  avg_speed_mph AS g_avg_speed_hour
+FROM ({GOLD_HOURLY_STATS_SQL})"""
+
+LOCATION_FEATURE_TABLE_SQL = f"""SELECT pu_location_id, avg_fare AS g_avg_fare_loc,
+  avg_tip_pct AS g_avg_tip_pct_loc, avg_trip_duration_minutes AS g_avg_duration_loc,
+  airport_trip_rate AS g_airport_rate_loc, airport_trip_rate AS is_airport_trip
+FROM ({GOLD_LOCATION_STATS_SQL})"""
+
+SCORING_INPUTS_ENRICHED_SQL = f"""WITH {silver_ctes()},
+h AS ({HOURLY_FEATURE_TABLE_SQL}),
+l AS ({LOCATION_FEATURE_TABLE_SQL})
+SELECT CAST(s.tip_pct AS DOUBLE) AS tip_pct, CAST(s.trip_distance AS DOUBLE) AS trip_distance,
+  CAST(s.fare_amount AS DOUBLE) AS fare_amount,
+  CAST(s.trip_duration_minutes AS DOUBLE) AS trip_duration_minutes,
+  CAST(s.speed_mph AS DOUBLE) AS speed_mph, CAST(s.passenger_count AS DOUBLE) AS passenger_count,
+  CAST(s.pickup_hour AS DOUBLE) AS pickup_hour, CAST(s.pickup_dayofweek AS DOUBLE) AS pickup_dayofweek,
+  CAST(s.pu_location_id AS DOUBLE) AS pu_location_id, CAST(s.do_location_id AS DOUBLE) AS do_location_id,
+  CAST(s.payment_type AS DOUBLE) AS payment_type, CAST(s.ratecode_id AS DOUBLE) AS ratecode_id,
+  CAST(s.vendor_id AS DOUBLE) AS vendor_id,
+  h.g_avg_fare_hour, h.g_avg_tip_pct_hour, h.g_avg_duration_hour, h.g_avg_speed_hour,
+  l.g_avg_fare_loc, l.g_avg_tip_pct_loc, l.g_avg_duration_loc, l.g_airport_rate_loc, l.is_airport_trip
+FROM silver s
+LEFT JOIN h ON h.pickup_hour = s.pickup_hour AND h.pickup_dayofweek = s.pickup_dayofweek
+LEFT JOIN l ON l.pu_location_id = s.pu_location_id
+WHERE s.pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00' AND s.pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'"""
+
+SILVER_PARTITIONED_WRITE_SQL = SILVER_ROWS_PER_MONTH_SQL
+
+GOLD_PUBLISH_SQL = f"""SELECT 'gold_hourly_stats' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({GOLD_HOURLY_STATS_SQL})
+UNION ALL SELECT 'gold_location_stats', CAST(count(*) AS BIGINT) FROM ({GOLD_LOCATION_STATS_SQL})
+UNION ALL SELECT 'gold_monthly_stats', CAST(count(*) AS BIGINT) FROM ({GOLD_MONTHLY_STATS_SQL})"""
+
+MONTHLY_BATCH_RUN_SQL = f"""WITH {silver_ctes()}
+SELECT 'silver' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM silver
+UNION ALL SELECT 'gold_hourly_stats', CAST(count(*) AS BIGINT) FROM ({GOLD_HOURLY_STATS_SQL})
+UNION ALL SELECT 'gold_location_stats', CAST(count(*) AS BIGINT) FROM ({GOLD_LOCATION_STATS_SQL})
+UNION ALL SELECT 'gold_monthly_stats', CAST(count(*) AS BIGINT) FROM ({GOLD_MONTHLY_STATS_SQL})"""

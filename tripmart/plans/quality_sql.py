@@ -107,3 +107,61 @@ DISTINCT_VENDOR_IDS_SQL = """SELECT DISTINCT batch_year, batch_month, CAST(Vendo
 UNION ALL
 SELECT DISTINCT batch_year, batch_month, CAST(VendorID AS BIGINT) FROM trip_resend
 ORDER BY 1, 2, 3"""
+
+_BRONZE_RAW = """SELECT
+  TRY_CAST(trunc(VendorID) AS BIGINT) AS VendorID,
+  CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
+  CAST(tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
+  CAST(passenger_count AS DOUBLE) AS passenger_count,
+  CAST(trip_distance AS DOUBLE) AS trip_distance,
+  CAST(RatecodeID AS DOUBLE) AS RatecodeID,
+  CAST(store_and_fwd_flag AS VARCHAR) AS store_and_fwd_flag,
+  TRY_CAST(trunc(PULocationID) AS BIGINT) AS PULocationID,
+  TRY_CAST(trunc(DOLocationID) AS BIGINT) AS DOLocationID,
+  TRY_CAST(trunc(payment_type) AS BIGINT) AS payment_type,
+  CAST(fare_amount AS DOUBLE) AS fare_amount, CAST(extra AS DOUBLE) AS extra,
+  CAST(mta_tax AS DOUBLE) AS mta_tax, CAST(tip_amount AS DOUBLE) AS tip_amount,
+  CAST(tolls_amount AS DOUBLE) AS tolls_amount,
+  CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
+  CAST(total_amount AS DOUBLE) AS total_amount,
+  CAST(congestion_surcharge AS DOUBLE) AS congestion_surcharge,
+  CAST(Airport_fee AS DOUBLE) AS Airport_fee
+FROM trip_records"""
+
+BRONZE_UNION_POSITIONAL_SQL = _BRONZE_RAW
+
+_RAW_TYPES = [
+    ("VendorID", "bigint"), ("tpep_pickup_datetime", "timestamp"), ("tpep_dropoff_datetime", "timestamp"),
+    ("passenger_count", "double"), ("trip_distance", "double"), ("RatecodeID", "double"),
+    ("store_and_fwd_flag", "string"), ("PULocationID", "bigint"), ("DOLocationID", "bigint"),
+    ("payment_type", "bigint"), ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"),
+    ("tip_amount", "double"), ("tolls_amount", "double"), ("improvement_surcharge", "double"),
+    ("total_amount", "double"), ("congestion_surcharge", "double"), ("Airport_fee", "double"),
+]
+
+BRONZE_VALIDATION_SQL = f"""WITH raw AS ({_BRONZE_RAW})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, {pos} AS position, '{kind}' AS data_type, "
+    f"CAST(count(*) FILTER (WHERE \"{name}\" IS NULL) AS BIGINT) AS null_count, "
+    f"CAST(count(*) AS BIGINT) AS total_rows FROM raw"
+    for pos, (name, kind) in enumerate(_RAW_TYPES, start=1)
+) + "\nORDER BY position"
+
+BRONZE_UNION_BY_NAME_SQL = f"""{conformed_sql("trip_records", keep=", batch_year, batch_month")}
+UNION ALL
+{conformed_sql("trip_resend", has_congestion=False, keep=", batch_year, batch_month")}"""
+
+_EXPECTED_BATCHES = """SELECT CAST(year(d) AS INTEGER) AS batch_year, CAST(month(d) AS INTEGER) AS batch_month
+  FROM range(DATE '2023-01-01', DATE '2024-04-01', INTERVAL 1 MONTH) t(d)"""
+
+BRONZE_TOLERANT_SCAN_SQL = f"""WITH expected AS ({_EXPECTED_BATCHES}),
+counts AS (
+  SELECT batch_year, batch_month, count(*) AS n FROM (
+    SELECT batch_year, batch_month FROM trip_records UNION ALL SELECT batch_year, batch_month FROM trip_resend)
+  GROUP BY 1, 2
+)
+SELECT e.batch_year, e.batch_month, coalesce(c.n, 0) > 0 AS readable,
+  CASE WHEN coalesce(c.n, 0) > 0 THEN CAST(c.n AS BIGINT) END AS row_count,
+  CASE WHEN coalesce(c.n, 0) = 0 THEN printf('no rows delivered for batch %04d-%02d', e.batch_year, e.batch_month) END AS error
+FROM expected e LEFT JOIN counts c USING (batch_year, batch_month)
+ORDER BY 1, 2"""
