@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.clean import clamp_amounts, reject_reason, valid_trip
@@ -93,41 +93,35 @@ def unknown_zones(silver: DataFrame, zones: DataFrame,
     return per_zone.join(known, "zone_id", "left_anti").select("side", "zone_id", "trips")
 
 
-def _null_safe(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def resend_changes(source: DataFrame, target: DataFrame, key: str = "row_id",
                    trip: Sequence[str] = ("pickup_datetime", "dropoff_datetime",
                                           "pu_location_id", "do_location_id"),
                    compared: Sequence[str] = CONFORMED_COLUMNS) -> DataFrame:
     """Count re-sent rows as 'unchanged', 'updated', 'fare_corrected' or 'new' against ``target``.
 
-    The target side of every test is de-duplicated first, so a join never
-    multiplies source rows and a target key repeated many times costs one
-    row after the map-side aggregation.
+    Each source row is tagged by three left joins against de-duplicated
+    projections of the target (whole rows, keys, trips), so no join can
+    multiply source rows and a key repeated many times in the target
+    collapses to one row before the shuffle.  One job, one final count per
+    class.
     """
     cols = [key, *compared]
     src = source.select(*cols)
-    tgt_rows = target.select(*cols).distinct()
-    tgt_keys = target.select(key).distinct()
-    tgt_trips = target.select(*trip).distinct()
-    unchanged = src.join(tgt_rows, _null_safe(src, tgt_rows, cols), "left_semi")
-    matched = src.join(tgt_keys, key, "left_semi")
-    unmatched = src.join(tgt_keys, key, "left_anti")
-    corrected = unmatched.join(tgt_trips, _null_safe(unmatched, tgt_trips, trip), "left_semi")
-    fresh = unmatched.join(tgt_trips, _null_safe(unmatched, tgt_trips, trip), "left_anti")
-    n_unchanged = unchanged.select(F.count(F.lit(1))).scalar()
-    n_matched = matched.select(F.count(F.lit(1))).scalar()
-    n_corrected = corrected.select(F.count(F.lit(1))).scalar()
-    n_new = fresh.select(F.count(F.lit(1))).scalar()
-    spark = source.sparkSession
-    classes = spark.range(1).select(F.inline(F.array(
-        F.struct(F.lit("unchanged").alias("change"), n_unchanged.alias("source_rows")),
-        F.struct(F.lit("updated").alias("change"), (n_matched - n_unchanged).alias("source_rows")),
-        F.struct(F.lit("fare_corrected").alias("change"), n_corrected.alias("source_rows")),
-        F.struct(F.lit("new").alias("change"), n_new.alias("source_rows")),
-    )))
-    return classes.filter(F.col("source_rows") > 0).select(
-        "change", F.col("source_rows").cast("bigint").alias("source_rows")
+    tgt_rows = target.select(*cols).distinct().withColumn("_same", F.lit(True))
+    tgt_keys = target.select(F.col(key).alias("_key")).distinct().withColumn("_matched", F.lit(True))
+    tgt_trips = target.select(*[F.col(c).alias(f"_t_{c}") for c in trip]).distinct().withColumn(
+        "_trip", F.lit(True))
+    same = reduce(lambda a, b: a & b, [src[c].eqNullSafe(tgt_rows[c]) for c in cols])
+    tagged = src.join(tgt_rows, same, "left").select(*[src[c] for c in cols], "_same")
+    tagged = tagged.join(tgt_keys, tagged[key] == tgt_keys["_key"], "left")
+    on_trip = reduce(lambda a, b: a & b, [tagged[c].eqNullSafe(tgt_trips[f"_t_{c}"]) for c in trip])
+    tagged = tagged.join(tgt_trips, on_trip, "left")
+    change = (
+        F.when(F.col("_same"), F.lit("unchanged"))
+        .when(F.col("_matched"), F.lit("updated"))
+        .when(F.col("_trip"), F.lit("fare_corrected"))
+        .otherwise(F.lit("new"))
+    )
+    return tagged.groupBy(change.alias("change")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("source_rows")
     )
