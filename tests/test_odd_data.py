@@ -1,4 +1,4 @@
-"""Jobs on the odd data folder (NULLs, repeated rows and keys) against their reference SQL."""
+"""Jobs on the odd data folder (NULLs, repeated rows and keys) against their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the gold jobs and their reports."""
+"""Expected-result SQL (DuckDB dialect) for the gold jobs and their reports."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality and profile jobs."""
+"""Expected-result SQL (DuckDB dialect) for the data-quality and profile jobs."""
 
 from __future__ import annotations
 

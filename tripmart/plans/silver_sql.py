@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the silver jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the silver jobs, used to test them.
 
 The same rules as the Spark operators, written independently as plain
 SQL over the delivery tables registered as views under their own names.
