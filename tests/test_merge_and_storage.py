@@ -112,3 +112,18 @@ def test_tolerant_scan_records_unreadable_batches(spark):
     assert batch_row_counts(result.batches).collect()[0].row_count == 1
     with pytest.raises(NoReadableBatchError):
         scan_tolerant(spark, [("2023-03", missing)])
+
+
+def test_load_table_modes(spark):
+    from tripmart.plans.load import load_table
+
+    path = os.path.join(tempfile.mkdtemp(prefix="load-"), "t")
+    types = [("row_id", "string"), ("tip", "double"), ("pickup_month", "int")]
+    first = load_table(frame(spark, [("a", 1.0, 1)]), path, "merge", types=types)
+    assert rows_of(first) == [("a", 1.0, 1)]
+    merged = load_table(frame(spark, [("a", 2.0, 1), ("b", 3.0, 2)]), path, "merge", types=types)
+    assert rows_of(merged) == [("a", 2.0, 1), ("b", 3.0, 2)]
+    replaced = load_table(frame(spark, [("c", 4.0, 3)]), path, "overwrite", types=types)
+    assert rows_of(replaced) == [("c", 4.0, 3)]
+    with pytest.raises(ValueError):
+        load_table(frame(spark, [("c", 4.0, 3)]), path, "append", types=types)
