@@ -127,3 +127,19 @@ def test_load_table_modes(spark):
     assert rows_of(replaced) == [("c", 4.0, 3)]
     with pytest.raises(ValueError):
         load_table(frame(spark, [("c", 4.0, 3)]), path, "append", types=types)
+
+
+def test_build_gold_from_stored_silver(spark, sf001):
+    from tripmart.operators.features import silver_from_raw
+    from tripmart.plans.gold import build_gold
+    from tripmart.plans.load import load_silver
+    from tripmart.sources.tables import TripTables
+
+    root = tempfile.mkdtemp(prefix="gold-")
+    silver = load_silver(spark, sf001, os.path.join(root, "silver"))
+    tables = build_gold(silver, os.path.join(root, "gold"))
+    n = silver_from_raw(TripTables.open(spark, sf001).records, "t").count()
+    assert tables["gold_hourly_stats"].groupBy().sum("trip_count").collect()[0][0] == n
+    assert tables["gold_location_stats"].groupBy().sum("trip_count").collect()[0][0] == n
+    monthly = tables["gold_monthly_stats"]
+    assert monthly.filter("pickup_year < 2020").count() == 0

@@ -61,6 +61,23 @@ def store_monthly(monthly: DataFrame, path: str) -> DataFrame:
     return read_stored_typed(monthly.sparkSession, path, MONTHLY_TYPES)
 
 
+def build_gold(silver: DataFrame, gold_root: str, min_year_table: bool = True) -> dict[str, DataFrame]:
+    """Write the hourly, zone and monthly gold tables from (stored) silver; return them read back.
+
+    With ``min_year_table`` the monthly table ends as the published one
+    (pickups from 2020 on), replacing the all-years version written first.
+    """
+    hourly = store_hourly(agg.gold_hourly(silver), os.path.join(gold_root, "gold_hourly_stats"))
+    location = store_location(agg.gold_location(silver),
+                              os.path.join(gold_root, "gold_location_stats"))
+    monthly_path = os.path.join(gold_root, "gold_monthly_stats")
+    monthly = store_monthly(agg.gold_monthly(silver), monthly_path)
+    if min_year_table:
+        monthly = store_monthly(published_monthly(silver), monthly_path)
+    return {"gold_hourly_stats": hourly, "gold_location_stats": location,
+            "gold_monthly_stats": monthly}
+
+
 def gold_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gold over all silver trips, written, then read back by weekday and hour."""
     path = os.path.join(run_dir(spark, "gold"), "gold_hourly_stats")

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.config import run_dir
-from tripmart.operators import aggregate as agg
 from tripmart.plans import bronze, gold
 from tripmart.plans import model as tip_jobs
 from tripmart.plans.load import load_silver, publish_tables
@@ -54,13 +53,11 @@ def monthly_run(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     counts["silver"] = silver
 
     def gold_tables():
-        hourly = gold.store_hourly(agg.gold_hourly(silver), os.path.join(gold_root, "gold_hourly_stats"))
-        location = gold.store_location(agg.gold_location(silver),
-                                       os.path.join(gold_root, "gold_location_stats"))
-        gold.store_monthly(agg.gold_monthly(silver), os.path.join(gold_root, "gold_monthly_stats"))
-        return hourly, location
+        return gold.build_gold(silver, gold_root, min_year_table=False)
 
-    hourly, location = run_step("gold", gold_tables)
+    tables = run_step("gold", gold_tables)
+    hourly = tables["gold_hourly_stats"]
+    location = tables["gold_location_stats"]
     counts["gold_hourly_stats"] = hourly
     counts["gold_location_stats"] = location
     monthly = run_step("monthly_gold", lambda: gold.store_monthly(
