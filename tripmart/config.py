@@ -38,25 +38,30 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+#: Folder made for each local application that names none, by application id.
+_local_dirs: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for tables, reports, models and stream state.
 
     Read from ``spark.checkpoint.dir``.  A local-mode session without it
-    gets a new folder under the system temporary directory, which is then
-    recorded in the session so later calls agree.
+    gets a new folder under the system temporary directory, the same one
+    for as long as the application runs.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder that "
                 "every executor can reach"
             )
-        path = tempfile.mkdtemp(prefix="tripmart-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if context.applicationId not in _local_dirs:
+            _local_dirs[context.applicationId] = tempfile.mkdtemp(prefix="tripmart-")
+        path = _local_dirs[context.applicationId]
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
