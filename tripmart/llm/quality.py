@@ -48,16 +48,19 @@ STOP_WORDS = (
 ).split()
 
 
-def measure_quality(docs: DataFrame) -> DataFrame:
-    """Counts of each text: words, symbols, lines, stop words and words in repeated 5-word windows."""
-    texts = id_and_text(docs).select(
-        "doc_id",
+def measure_quality(docs: DataFrame, *keep: str) -> DataFrame:
+    """Counts of each text: words, symbols, lines, stop words and words in repeated 5-word windows.
+
+    Columns named in ``keep`` are carried along.
+    """
+    texts = docs.withColumn("text", F.coalesce("text", F.lit(""))).select(
+        *keep,
         split_words(F.col("text"), WHITE_SPACE).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         (F.size(F.split("text", "[#*$%&|<>]")) - 1).cast("long").alias("n_symbols"),
     )
     counted = texts.select(
-        "doc_id", "n_symbols",
+        *keep, "n_symbols",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
@@ -83,6 +86,17 @@ def measure_quality(docs: DataFrame) -> DataFrame:
         F.aggregate(covered, F.lit(0), lambda total, n: total + n), F.lit(0)).cast("long")).drop("starts")
 
 
+def _judge(docs: DataFrame, rules: tuple[Rule, ...], *keep: str) -> DataFrame:
+    broken = F.array_compact(F.array(*[F.when(rule.broken(), F.lit(rule.name)) for rule in rules]))
+    judged = measure_quality(docs, *keep).withColumns({
+        "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
+        "broken_rules": broken,
+    })
+    # Always true, but the optimiser moves no filter below it: there it would count words once a word.
+    in_place = F.monotonically_increasing_id() >= 0
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0) & in_place)
+
+
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Measure each text of ``docs`` (``doc_id``, ``text``) and apply the rules.
 
@@ -92,15 +106,15 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     rules broken, and ``kept`` is true if there is none and the base held.
     Windows are compared by 64-bit hashes within their own text.
     """
-    measured = measure_quality(docs)
-    broken = F.array_compact(F.array(*[F.when(rule.broken(), F.lit(rule.name)) for rule in rules]))
-    judged = measured.withColumns({
-        "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
-        "broken_rules": broken,
-    })
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                         (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept"),
-                         "n_lines", "n_stop_words", "broken_rules")
+    return _judge(id_and_text(docs), rules, "doc_id").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_lines", "n_stop_words", "broken_rules")
+
+
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` passes, with all their columns."""
+    row = docs.select(F.struct(*docs.columns).alias("_row"), "text")
+    return _judge(row, rules, "_row").where("kept").select("_row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
