@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.tables import id_and_text, read_texts
 
 #: Labelled documents of each class that a model is trained on at most.
-MAX_TRAINING_ROWS = 3000
+MAX_TRAINING_ROWS = 2000
 LANDMARKS = 300
 #: The largest step between neighbouring characters of a subsequence, and the weight of each character skipped.
 MAX_STEP, DECAY = 3, 0.6
@@ -81,7 +81,18 @@ def _packed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(texts: list[str], table: np.ndarray) -> np.ndarray:
-    """For each text its ``TOP`` highest word scores, and how long it is."""
+    """For each text its ``TOP`` highest word scores, and how long it is; worked out by the megabyte."""
+    parts, size = [[]], 0
+    for text in texts:
+        if size > 500_000:
+            parts.append([])
+            size = 0
+        parts[-1].append(text)
+        size += len(text)
+    return np.concatenate([_features_at_once(part, table) for part in parts])
+
+
+def _features_at_once(texts: list[str], table: np.ndarray) -> np.ndarray:
     out = np.zeros((len(texts), TOP + 1))
     if texts:
         data, owner = _packed(texts)
@@ -137,8 +148,9 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
     for text, label in zip(texts, toxic, strict=True):
         sentences = re.split(r"[.!?\n]+", text.lower())
         counts[bool(label)].update({w.strip(",;:|#*$%&") for s in sentences for w in s.split()})
-    rate = {label: {w: n / max(1, (toxic == label).sum()) for w, n in c.items()} for label, c in counts.items()}
-    bad = sorted(w for w, n in counts[True].items() if n >= 4 and len(w) > 2 and rate[True][w] > max(0.015, 8 * rate[False].get(w, 0)))
+    many = {label: max(1, int((toxic == label).sum())) for label in counts}
+    bad = sorted(w for w, n in counts[True].items() if n >= 4 and len(w) > 2
+                 and n / many[True] > max(0.015, 8 * counts[False][w] / many[False]))
     clean = sorted(w for w in counts[False] if len(w) > 2 and w not in set(bad))
     if not bad or not clean:
         return ToxicityModel(np.zeros(SIZE, np.float32), np.append(np.zeros(TOP + 1), -3.0))
@@ -195,15 +207,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, waiting, size = [], [], 0
-            for text in batch.column("text").to_pylist():
-                waiting.append(text)
-                size += len(text)
-                if size > 500_000:
-                    scores.append(sent.value.score(waiting))
-                    waiting, size = [], 0
-            scores.append(sent.value.score(waiting))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(scores))], names=["doc_id", "score"])
+            scores = sent.value.score(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 
     texts = id_and_text(docs)
     scored = texts.mapInArrow(score, f"doc_id {dict(texts.dtypes)['doc_id']}, score double")
