@@ -14,8 +14,9 @@ share a shingle early in that order:
 Documents with a common key are verified on their whole shingle sets.  They
 are first compared with one member of the key only; what this links needs no
 further comparison, so a group of thousands of copies costs one comparison a
-copy.  The rest is compared with eight members a round until no key joins
-documents of different components that are not yet compared.  Which shingles
+copy.  What a small key still holds of different components is then compared
+in one go, and a large key's members with eight of them a round, until no key
+joins documents of different components that are not yet compared.  Which shingles
 count as frequent changes the work, never the result.
 """
 
@@ -41,7 +42,10 @@ PERCENT = 80
 FREQUENT, MOST_FREQUENT = 16, 1_000_000
 #: Texts of fewer shingles use single keys for frequent shingles as well.
 SHORT = 32
-HUBS = 8
+#: Members of a large key that all others are compared with in one round; smaller keys are finished at once.
+HUBS, SMALL_KEY = 8, 64
+#: Ids that are sent to all tasks at most, 8 bytes each; more are joined.
+MOST_IDS = 1_000_000
 
 
 def _needed(n: int) -> int:
@@ -135,6 +139,14 @@ def _shared_only(signatures: DataFrame) -> DataFrame:
     return ordered.mapInArrow(shared, signatures.schema)
 
 
+def _with_ids(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts that occur in ``pairs``."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if ids.count() <= MOST_IDS:
+        ids = F.broadcast(ids)
+    return texts.join(ids, "doc_id", "left_semi")
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,6 +156,13 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sets, f"id {dict(docs.dtypes)['doc_id']}, shingles binary")
 
 
+def _comparable(met: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of different components whose sizes allow a link."""
+    alike = F.least("n_shingles", "hub_size") * 100 >= F.greatest("n_shingles", "hub_size") * PERCENT
+    return met.where((F.col("component") != F.col("hub_component")) & alike).select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) that link."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,9 +175,10 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 linked.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    members = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    both = members.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    return both.select("a", "b", "x", "y").mapInArrow(verify, pairs.select("a", "b").schema)
+    first, second = sets.alias("first"), sets.alias("second")
+    both = pairs.join(second, F.col("b") == F.col("second.id")).join(first, F.col("a") == F.col("first.id"))
+    both = both.select("a", "b", F.col("first.shingles").alias("x"), F.col("second.shingles").alias("y"))
+    return both.mapInArrow(verify, pairs.select("a", "b").schema).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -190,33 +210,33 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     keys = _shared_only(_signatures(texts.where("doc_id IS NOT NULL"), frequent))
     keys = keys.join(copies.where("doc_id = first").select("doc_id", "n_shingles").distinct(), "doc_id")
     keys = stored("keys-0", keys.select("key", F.col("doc_id").alias("id"), "n_shingles").distinct())
-    sizes = keys.groupBy("key").count().where("count > 1").select("key")
-    involved = keys.join(sizes, "key", "left_semi").select(F.col("id").alias("doc_id")).distinct()
-    sets = stored("sets", _sets(texts.join(involved, "doc_id", "left_semi")).dropDuplicates(["id"]))
 
     links = copies.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    groups, kind = None, dict(copies.dtypes)["first"]
+    groups = None
     for turn in count(1):
         placed = keys.withColumn("component", F.col("id")) if groups is None else keys.join(groups, "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
         hub = F.struct("id", "n_shingles", "component")
         hubs = [F.min_by(hub, F.xxhash64("id", F.lit(i))) for i in range(HUBS if turn > 1 else 1)]
         open_keys = placed.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.array_distinct(F.array(*hubs)).cast("array<struct<hub:%s,hub_size:long,hub_component:%s>>" % (2 * (kind,))).alias("hubs"))
-        open_keys = stored(f"hubs-{turn}", open_keys.where("low <> high").select("key", F.inline("hubs")))
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+            F.array_distinct(F.array(*hubs)).alias("hubs")).where("low <> high")
+        open_keys = stored(f"open-{turn}", open_keys.withColumn("small", F.col("members") <= (SMALL_KEY ** (turn - 1) if turn > 1 else 0)))
         if open_keys.isEmpty():
             break
-        alike = (F.least("n_shingles", "hub_size") * 100 >= F.greatest("n_shingles", "hub_size") * PERCENT)
-        pairs = placed.join(open_keys, "key").where((F.col("component") != F.col("hub_component")) & alike)
-        pairs = pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        found = stored(f"links-{turn}", _verified(pairs, sets))
-        links = links.union(found)
+        large = open_keys.where("NOT small").select("key", F.inline("hubs").alias("hub", "hub_size", "hub_component"))
+        small = placed.join(open_keys.where("small").select("key"), "key", "left_semi")
+        pairs = _comparable(placed.join(large, "key"))
+        if turn > 1:
+            others = small.select("key", F.col("id").alias("hub"), F.col("n_shingles").alias("hub_size"),
+                                  F.col("component").alias("hub_component"))
+            pairs = pairs.union(_comparable(small.join(others, "key").where("id < hub")))
+        pairs = stored(f"pairs-{turn}", pairs.distinct())
+        links = links.union(stored(f"links-{turn}", _verified(pairs, _sets(_with_ids(texts, pairs)))))
         groups = stored(f"groups-{turn}", connected_components(links))
-        # A key's hubs have met all its members; keys within one component are done.
-        met = open_keys.select("key", F.col("hub").alias("id"))
-        keys = stored(f"keys-{turn}", keys.join(open_keys.select("key").distinct(), "key", "left_semi")
-                      .join(met, ["key", "id"], "left_anti"))
+        # Small keys are done; the hubs of large ones have met all members.
+        rest = keys.join(large.select("key").distinct(), "key", "left_semi")
+        keys = stored(f"keys-{turn}", rest.join(large.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti"))
     groups = groups if groups is not None else connected_components(links)
     rows = profile.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return rows.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
