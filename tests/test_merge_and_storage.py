@@ -143,3 +143,16 @@ def test_build_gold_from_stored_silver(spark, sf001):
     assert tables["gold_location_stats"].groupBy().sum("trip_count").collect()[0][0] == n
     monthly = tables["gold_monthly_stats"]
     assert monthly.filter("pickup_year < 2020").count() == 0
+
+
+def test_table_set_aside_by_a_stopped_swap_is_put_back(spark, tmp_path):
+    """A replace stopped between its two renames: the next merge finds the old rows."""
+    from tripmart.sources import storage
+
+    path = str(tmp_path / "table")
+    storage.write_overwrite(spark.range(5), path)
+    (tmp_path / "table").rename(tmp_path / "table.__retired-20240101T000000000000-a")
+    assert storage.is_committed(spark, path)
+    assert storage.read_stored(spark, path).count() == 5
+    storage.write_overwrite(spark.range(7), path)
+    assert storage.read_stored(spark, path).count() == 7

@@ -90,8 +90,9 @@ def test_model_beats_mean_and_reloads(spark, sf01):
     model = PipelineModel.load(path)
     assert tip.model_features(model) == tip.MODEL_FEATURES
     _, test = tip_jobs._train_test(spark, sf01)
-    first = model.transform(test).select("prediction").collect()
-    again = PipelineModel.load(path).transform(test).select("prediction").collect()
+    test = test.orderBy(*test.columns)
+    first = tip.score(test, model).select("prediction").collect()
+    again = tip.score(test, PipelineModel.load(path)).select("prediction").collect()
     assert first == again
 
 
@@ -125,3 +126,41 @@ def test_profile_operators_work_on_other_tables(spark, sf001):
     want = events.groupBy("batch_year", "batch_month").agg(F.max("value").alias("m")).collect()
     assert {(r.batch_year, r.batch_month): r.max_value for r in stats} == {
         (r.batch_year, r.batch_month): (None if r.m is None else round(r.m, 4)) for r in want}
+
+
+def test_one_nan_fare_costs_no_other_trip(spark):
+    """Made-up trips of one busy zone and hour, one of them with a NaN fare."""
+    rows = [tuple(float(i % 9 + k) for k in range(len(tip.ENRICHED_COLUMNS))) for i in range(200)]
+    trips = spark.createDataFrame(rows, tip.ENRICHED_COLUMNS)
+    nan, bad = float("nan"), spark.createDataFrame([rows[0]], tip.ENRICHED_COLUMNS)
+    bad = bad.withColumns({tip.LABEL: F.lit(nan), "fare_amount": F.lit(nan)})
+    table = trips.union(bad).withColumn("g_avg_fare_hour", F.lit(nan))
+    model = tip.fit_tip_model(table, max_iter=2)
+    scored = tip.score(table, model)
+    assert scored.count() == 201
+    metrics = {r.metric: r.value for r in tip.regression_metrics(scored).collect()}
+    assert metrics["scored_rows"] == 200
+    assert not math.isnan(metrics["RMSE"])
+
+
+def test_sample_does_not_depend_on_the_file_layout(spark, sf001):
+    from tripmart.operators.features import silver_from_raw
+    from tripmart.sources.tables import TripTables
+
+    raw = TripTables.open(spark, sf001).records
+    folder = os.path.join(tempfile.mkdtemp(prefix="layout-"), "trips")
+    raw.repartition(5, "PULocationID").write.parquet(folder)
+    picks = []
+    for source in (raw, spark.read.parquet(folder)):
+        trips = tip_jobs.with_identity(silver_from_raw(source, "t"))
+        picks.append(sorted(map(str, tip.sample_fraction(trips, 0.3, 42, tip_jobs.IDENTITY).collect())))
+    assert picks[0] == picks[1]
+
+
+def test_scoring_without_a_model_fails_clearly(spark, sf001, monkeypatch):
+    import pytest
+
+    missing = os.path.join(tempfile.mkdtemp(prefix="model-"), "none")
+    monkeypatch.setattr(tip_jobs, "model_path", lambda spark: missing)
+    with pytest.raises(FileNotFoundError, match="tip_model_training"):
+        tip_jobs.tip_scoring(spark, sf001)

@@ -13,6 +13,7 @@ gets a fresh folder of its own.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -74,3 +75,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def utc_now_iso() -> str:
     """One ISO-8601 UTC text, taken once per run on the driver."""
     return datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
+
+
+def report(what: str, value: object) -> None:
+    """Tell whoever runs a job what it found, at any log level."""
+    print(f"{what}: {value}", file=sys.stderr, flush=True)

@@ -82,12 +82,17 @@ def fare_by_hour(hourly: DataFrame) -> DataFrame:
     )
 
 
+def _without_margins(name: str) -> Column:
+    """A text column without leading and trailing white space of any kind."""
+    return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+
 def zone_trips(location: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per pickup zone with trimmed borough and zone names from the lookup."""
     names = zones.select(
         F.col("LocationID").cast("bigint").alias("_zone_id"),
-        F.trim(F.col("Borough")).alias("borough"),
-        F.trim(F.col("Zone")).alias("zone_name"),
+        _without_margins("Borough").alias("borough"),
+        _without_margins("Zone").alias("zone_name"),
     )
     joined = location.join(
         names, location["pu_location_id"].cast("bigint") == names["_zone_id"], "left"

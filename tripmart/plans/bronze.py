@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.config import run_dir
+from tripmart.config import report, run_dir
 from tripmart.operators import profile
 from tripmart.operators.conform import conform_bronze, conform_silver, union_by_name
 from tripmart.schema import BATCH_COLUMNS, RAW_COLUMNS
@@ -147,10 +147,9 @@ def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         for pos, (name, kind) in enumerate(RAW_COLUMNS, start=1)
     ])
     result = totals.select(F.inline(entries), F.col("_total").alias("total_rows")).orderBy("position")
-    if log.isEnabledFor(logging.INFO):
-        log.info("pickup range: %s", raw.agg(F.min("tpep_pickup_datetime"),
-                                             F.max("tpep_pickup_datetime")).collect())
-        log.info("sample rows: %s", raw.take(5))
+    report("pickup range", raw.agg(F.min("tpep_pickup_datetime"),
+                                         F.max("tpep_pickup_datetime")).collect())
+    report("sample rows", raw.take(5))
     return result
 
 

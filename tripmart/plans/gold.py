@@ -8,21 +8,18 @@ gold tables of at most a few hundred rows.
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.config import run_dir
+from tripmart.config import report, run_dir
 from tripmart.operators import aggregate as agg
 from tripmart.operators.features import filter_year
 from tripmart.plans.silver import MIN_VALID_YEAR, MODEL_YEAR, silver_trips
 from tripmart.sources.storage import read_stored_typed, write_overwrite, write_partitioned
 from tripmart.sources.tables import TripTables
 
-log = logging.getLogger(__name__)
-
 HOURLY_TYPES = [
     ("pickup_hour", "int"), ("pickup_dayofweek", "int"), ("trip_count", "bigint"),
     ("avg_fare", "double"), ("avg_tip_pct", "double"), ("avg_trip_duration_minutes", "double"),
@@ -104,8 +101,7 @@ def gold_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(run_dir(spark, "gold"), "gold_monthly_stats")
     stored = store_monthly(published_monthly(silver_trips(spark, data_dir)), path)
     ordered = stored.orderBy(*MONTHLY_PARTITIONS)
-    if log.isEnabledFor(logging.INFO):
-        log.info("gold_monthly_stats first rows: %s", ordered.limit(12).collect())
+    report("gold_monthly_stats first rows", ordered.limit(12).collect())
     return ordered
 
 
@@ -165,9 +161,8 @@ def silver_year_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver trips per pickup year; logs the 2023 count and tip percent summary."""
     silver = silver_trips(spark, data_dir)
     years = agg.rows_per_year(silver).orderBy("pickup_year")
-    if log.isEnabledFor(logging.INFO):
-        in_year = years.filter(F.col("pickup_year") == MODEL_YEAR).collect()
-        log.info("silver rows in %d: %s", MODEL_YEAR, in_year[0][1] if in_year else 0)
-        summary = agg.column_summary(filter_year(silver, MODEL_YEAR), "tip_pct").collect()
-        log.info("tip_pct summary: %s", [(r.statistic, r.value) for r in summary])
+    in_year = years.filter(F.col("pickup_year") == MODEL_YEAR).collect()
+    report(f"silver rows in {MODEL_YEAR}", in_year[0][1] if in_year else 0)
+    summary = agg.column_summary(filter_year(silver, MODEL_YEAR), "tip_pct").collect()
+    report("tip_pct summary", [(r.statistic, r.value) for r in summary])
     return years

@@ -69,10 +69,10 @@ def monthly_run(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     ).collect())
 
     def scoring():
-        model = tip_jobs.load_or_train(spark, data_dir)
+        model = tip_jobs.load_model(spark)
         from tripmart.operators import model as tip
 
-        rows = tip.enrich(tip_jobs.sample_2023(spark, data_dir),
+        rows = tip.enrich(tip_jobs.sample_of(silver),
                           tip.hourly_features(hourly), tip.location_features(location))
         scored = tip.score(rows, model)
         write_overwrite(scored, os.path.join(root, "scores"))

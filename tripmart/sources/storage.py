@@ -4,7 +4,9 @@ Tables are folders of Parquet files (or another ``format`` the session
 supports).  A full replace is written to a staging folder beside the
 table and then swapped in by rename, so a run stopped midway never leaves
 a half-written table behind: the old table stays until the new one is
-complete, and a restarted run simply writes a new staging folder.  Readers
+complete, and a restarted run simply writes a new staging folder.  If the
+run stopped between the two renames of the swap, the old table is put back
+before the next read or merge.  Readers
 accept only folders that carry Spark's ``_SUCCESS`` commit marker.
 
 Partitioned writes use the ``rebalance`` hint: adaptive execution splits a
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +41,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def restore_interrupted(spark: SparkSession, path: str) -> None:
+    """Put the newest set-aside copy back if a stopped swap left no table at ``path``."""
+    path = path.rstrip("/")
+    if path_exists(spark, path):
+        return
+    fs, pattern = _fs(spark, f"{path}.__retired-*")
+    copies = sorted(str(status.getPath()) for status in fs.globStatus(pattern) or ())
+    if copies:
+        _rename(spark, copies[-1], path)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose write job committed."""
+    restore_interrupted(spark, path)
     return path_exists(spark, path.rstrip("/") + "/" + SUCCESS_MARKER)
 
 
@@ -83,20 +98,31 @@ def replace_table(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     rebalance: bool = True,
+    note: str | None = None,
 ) -> str:
     """Replace the table at ``path`` with ``df``, schema included, all or nothing.
 
     The rows are written to a staging folder next to ``path``; only after
     that job commits is the old table moved aside and the new one renamed
-    into place.  The old copy is then removed.  Returns ``path``.
+    into place.  The old copy is then removed.  ``note`` names an empty file
+    that appears in the table together with the rows.  Returns ``path``.
     """
     spark = df.sparkSession
     path = path.rstrip("/")
-    token = uuid.uuid4().hex[:12]
-    staging = f"{path}.__staging-{token}"
-    retired = f"{path}.__retired-{token}"
+    staging = f"{path}.__staging-{uuid.uuid4().hex[:12]}"
     frame = balanced_for_write(df, partition_by) if rebalance else df
     _writer(frame, fmt, partition_by, options).save(staging)
+    if note:
+        fs, file = _fs(spark, f"{staging}/{note}")
+        fs.create(file, True).close()
+    return swap_in(spark, staging, path)
+
+
+def swap_in(spark: SparkSession, staging: str, path: str) -> str:
+    """Move a finished folder to ``path``; what stood there is removed afterwards."""
+    restore_interrupted(spark, path)
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    retired = f"{path}.__retired-{stamp}-{uuid.uuid4().hex[:8]}"
     had_old = path_exists(spark, path)
     if had_old:
         _rename(spark, path, retired)
@@ -113,9 +139,10 @@ def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
-                      fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
+                      fmt: str = "parquet", options: dict[str, str] | None = None,
+                      note: str | None = None) -> str:
     """Replace a whole table partitioned by ``partition_by``, files balanced per value."""
-    return replace_table(df, path, partition_by, fmt, options, rebalance=True)
+    return replace_table(df, path, partition_by, fmt, options, rebalance=True, note=note)
 
 
 def read_stored(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
