@@ -42,7 +42,8 @@ PERCENT = 80
 FREQUENT, MOST_FREQUENT = 16, 1_000_000
 #: Texts of fewer shingles use single keys for frequent shingles as well.
 SHORT = 32
-#: Members of a large key that all others are compared with in one round; smaller keys are finished at once.
+#: Members of a large key that all others are compared with in one round; keys of up to
+#: ``SMALL_KEY`` members, twice as many each round, are finished at once.
 HUBS, SMALL_KEY = 8, 64
 #: Ids that are sent to all tasks at most, 8 bytes each; more are joined.
 MOST_IDS = 1_000_000
@@ -221,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         open_keys = placed.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
             F.array_distinct(F.array(*hubs)).alias("hubs")).where("low <> high")
-        open_keys = stored(f"open-{turn}", open_keys.withColumn("small", F.col("members") <= (SMALL_KEY ** (turn - 1) if turn > 1 else 0)))
+        open_keys = stored(f"open-{turn}", open_keys.withColumn("small", F.col("members") <= (SMALL_KEY << (turn - 2) if turn > 1 else 0)))
         if open_keys.isEmpty():
             break
         large = open_keys.where("NOT small").select("key", F.inline("hubs").alias("hub", "hub_size", "hub_component"))
