@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tripmart.llm import decontaminate, line_dedup, near_duplicates, quality, repeated_strings
@@ -116,3 +117,26 @@ def test_widespread_lines_go_and_copies_stay(spark):
     assert len(got) == len(rows)
     assert all(got[i].text == rows[i][1].replace(notice + "\n", "") and got[i].n_removed == 1 for i in range(12))
     assert all(got[i].text == text and got[i].n_removed == 0 for i, text, _ in rows[12:])
+
+
+def test_difference_keys_meet_all_links():
+    """Of two linked sets, one of them not linked with the hub, the keys have one in common."""
+    rng = np.random.default_rng(1)
+    pairs = 0
+
+    def linked(a, b):
+        return 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+
+    for _ in range(60):
+        base, extra = (np.unique(rng.integers(0, 2**63, n).astype(np.uint64)) for n in (rng.integers(5, 60), 12))
+        sets = [np.union1d(base[rng.random(len(base)) > rng.choice([0, .05, .1, .2])], rng.choice(extra, rng.integers(1, 6)))
+                for _ in range(20)]
+        frequent = np.sort(np.concatenate([base[::2], extra[::3]]))
+        place = rng.permutation(len(frequent)).astype(np.int32)
+        keys = [near_duplicates.difference_keys(s, sets[0], min(map(len, sets)), frequent, place) for s in sets]
+        for far, (found, as_far, _) in zip(sets, keys, strict=True):
+            for other, (others, _, as_other) in zip(sets, keys, strict=True):
+                if not linked(far, sets[0]) and linked(far, other) and not np.array_equal(far, other):
+                    pairs += 1
+                    assert len(np.intersect1d(found[as_far], others[as_other]))
+    assert pairs > 1000

@@ -2,8 +2,8 @@
 
 Two documents link when they share at least 80 % of their united shingles.
 Each then misses at most a fifth of its own shingles in the other.  Shingles
-are put in one order for all documents, rare ones first, so linked documents
-share a shingle early in that order:
+are put in one order for all documents, rare ones first and the most frequent
+ones last, so linked documents share a shingle early in that order:
 
 * if the first one shared is rare, it lies in both prefixes: a rare shingle
   of the prefix is a key by itself;
@@ -12,22 +12,24 @@ share a shingle early in that order:
   are the keys of frequent shingles.
 
 Documents with a common key are verified on their whole shingle sets.  They
-are first compared with one member of the key only; what this links needs no
-further comparison, so a group of thousands of copies costs one comparison a
-copy.  What a small key still holds of different components is then compared
-in one go, and a large key's members with eight of them a round, until no key
-joins documents of different components that are not yet compared.  Which shingles
-count as frequent changes the work, never the result.
+are first compared with one member of the key only, its hub; what this links
+needs no further comparison, so a group of thousands of copies costs one
+comparison a copy.  What a small key still holds of different components is
+then compared in one go.  In a large key each member is described by how it
+differs from the hub: what a document that does not link with the hub has in
+common with another it links with is more than the hub explains, so differences
+are the finer keys of such a group.  Which shingles count as frequent and which
+keys as small changes the work, never the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +40,12 @@ from tripmart.llm.tables import id_and_text, read_texts
 
 #: Links need ``100 * shared >= PERCENT * united`` shingles.
 PERCENT = 80
-#: A shingle in more documents than this is frequent; the most frequent ones are kept, 8 MB at most.
+#: A shingle in more documents than this is frequent; the most frequent ones are kept, 12 MB at most.
 FREQUENT, MOST_FREQUENT = 16, 1_000_000
 #: Texts of fewer shingles use single keys for frequent shingles as well.
 SHORT = 32
-#: Members of a large key that all others are compared with in one round; keys of up to
-#: ``SMALL_KEY`` members, twice as many each round, are finished at once.
-HUBS, SMALL_KEY = 8, 64
+#: Members of a key up to which all of them are compared with each other.
+SMALL_KEY = 32
 #: Ids that are sent to all tasks at most, 8 bytes each; more are joined.
 MOST_IDS = 1_000_000
 
@@ -54,15 +55,24 @@ def _needed(n: int) -> int:
     return -(-PERCENT * n // 100)
 
 
-def signature_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Keys of a document, of which linked documents have one in common."""
+def rare_first(shingles: np.ndarray, frequent: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rare ones of sorted ``shingles``, and the frequent ones by frequency."""
+    at = np.searchsorted(frequent, shingles)
+    known = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(len(shingles), bool)
+    return shingles[~known], shingles[known][np.argsort(place[at[known]])]
+
+
+def signature_keys(shingles: np.ndarray, frequent: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Keys of a document, of which linked documents have one in common.
+
+    ``frequent`` holds the frequent shingles in ascending order, ``place``
+    where each comes when they are ordered by frequency.
+    """
     n = len(shingles)
     if not n:
         return shingles
     spare = n - _needed(n)
-    at = np.searchsorted(frequent, shingles)
-    known = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(n, bool)
-    rare, common = shingles[~known], shingles[known]
+    rare, common = rare_first(shingles, frequent, place)
     keys = [rare[: spare + 1]]
     if len(rare) <= spare:
         if n < SHORT:
@@ -104,12 +114,10 @@ def _profile(docs: DataFrame) -> DataFrame:
                                     "repeated array<struct<shingle:long,times:long>>")
 
 
-def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-
+def _signatures(docs: DataFrame, shared: Broadcast) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [signature_keys(shingle_set(text), shared.value) for text in batch.column("text").to_pylist()]
+            keys = [signature_keys(shingle_set(text), *shared.value) for text in batch.column("text").to_pylist()]
             if keys:
                 rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
                 yield pa.RecordBatch.from_arrays(
@@ -182,6 +190,66 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.mapInArrow(verify, pairs.select("a", "b").schema).distinct()
 
 
+def difference_keys(own: np.ndarray, hub: np.ndarray, least: int, frequent: np.ndarray,
+                    place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys by which a document that does not link with ``hub``, a far one, meets all it links with.
+
+    Two flags come with each key: whether it serves the document as the far
+    one of a pair, and whether it serves it as the other one.  ``least`` is the
+    size of the smallest document compared with this hub.
+
+    Linked sets share PERCENT / (100 + PERCENT) of their sizes' sum, a far one
+    less than that with the hub.  So it shares a shingle that the hub lacks with
+    every linked document, unless that one is smaller than the hub.  Then that
+    one may lack only few of the hub's shingles that the far one has: fewer
+    than this part of the sizes' difference.
+    """
+    whole = 100 + PERCENT
+    added = np.setdiff1d(own, hub, assume_unique=True)
+    common = len(own) - len(added)
+    far = common * whole < PERCENT * (len(own) + len(hub))
+    # The least that it shares with any document it links with, and of that, what the hub lacks.
+    shared = -(-PERCENT * (100 * len(own) + max(100 * least, PERCENT * len(own))) // (100 * whole))
+    added = np.concatenate(rare_first(added, frequent, place))[: max(0, len(added) - max(1, shared - common) + 1)]
+    missing = np.setdiff1d(hub, own, assume_unique=True)
+    few = max(0, -(-PERCENT * (len(hub) - len(own)) // whole))
+    if not (far and shared <= common):
+        missing = missing[:few]
+    cell = mix(np.bitwise_xor.reduce(mix(hub), keepdims=True))
+    as_far = np.full(len(added) + len(missing), far)
+    as_far[len(added):] &= shared <= common
+    as_other = np.arange(len(as_far)) < len(added) + few
+    return mix(np.concatenate([added, missing]) + cell), as_far, as_other
+
+
+def _differences(met: DataFrame, sets: DataFrame, shared: Broadcast) -> DataFrame:
+    """The keys of each ``id``'s differences from its ``hub``, with ``n_shingles``, ``component`` and both flags."""
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [difference_keys(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), n,
+                                     *shared.value)
+                     for x, y, n in zip(batch.column("x"), batch.column("y"), batch.column("least").to_pylist(), strict=True)]
+            if found:
+                keys, as_far, as_other = (np.concatenate(part) for part in zip(*found, strict=True))
+                rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), *[batch.column(c).take(rows) for c in ("id", "n_shingles", "component")],
+                     pa.array(as_far), pa.array(as_other)],
+                    names=["key", "id", "n_shingles", "component", "as_far", "as_other"])
+
+    own, hubs = sets.withColumnRenamed("shingles", "x"), sets.select(F.col("id").alias("hub"), F.col("shingles").alias("y"))
+    least = met.groupBy("hub").agg(F.min("n_shingles").alias("least"))
+    both = met.join(own, "id").join(hubs.join(least, "hub"), "hub")
+    kind = dict(met.dtypes)["id"]
+    return both.select("id", "n_shingles", "component", "x", "y", "least").mapInArrow(
+        differ, f"key long, id {kind}, n_shingles long, component {kind}, as_far boolean, as_other boolean")
+
+
+def _as_hub(members: DataFrame) -> DataFrame:
+    return members.select("key", F.col("id").alias("hub"), F.col("n_shingles").alias("hub_size"),
+                          F.col("component").alias("hub_component"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate documents of ``docs`` (``doc_id``, ``text``).
 
@@ -202,7 +270,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     profile = stored("profile", _profile(texts))
     often = (profile.select(F.inline("repeated")).groupBy("shingle").agg(F.sum("times").alias("times"))
              .where(F.col("times") > FREQUENT).orderBy(F.desc("times"), "shingle").limit(MOST_FREQUENT))
-    frequent = np.sort(np.array([r.shingle for r in often.select("shingle").collect()], np.int64).view(np.uint64))
+    often = often.orderBy("times", "shingle").select("shingle")
+    by_frequency = np.array([r.shingle for r in often.collect()], np.int64).view(np.uint64)
+    place = np.argsort(by_frequency).astype(np.int32)
+    frequent = spark.sparkContext.broadcast((by_frequency[place], place))
 
     # Equal sets go on as one document, the one with the smallest id.
     known = profile.where("digest IS NOT NULL AND doc_id IS NOT NULL")
@@ -213,32 +284,33 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     keys = stored("keys-0", keys.select("key", F.col("doc_id").alias("id"), "n_shingles").distinct())
 
     links = copies.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    groups = None
-    for turn in count(1):
-        placed = keys.withColumn("component", F.col("id")) if groups is None else keys.join(groups, "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        hub = F.struct("id", "n_shingles", "component")
-        hubs = [F.min_by(hub, F.xxhash64("id", F.lit(i))) for i in range(HUBS if turn > 1 else 1)]
-        open_keys = placed.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
-            F.array_distinct(F.array(*hubs)).alias("hubs")).where("low <> high")
-        open_keys = stored(f"open-{turn}", open_keys.withColumn("small", F.col("members") <= (SMALL_KEY << (turn - 2) if turn > 1 else 0)))
-        if open_keys.isEmpty():
-            break
-        large = open_keys.where("NOT small").select("key", F.inline("hubs").alias("hub", "hub_size", "hub_component"))
-        small = placed.join(open_keys.where("small").select("key"), "key", "left_semi")
-        pairs = _comparable(placed.join(large, "key"))
-        if turn > 1:
-            others = small.select("key", F.col("id").alias("hub"), F.col("n_shingles").alias("hub_size"),
-                                  F.col("component").alias("hub_component"))
-            pairs = pairs.union(_comparable(small.join(others, "key").where("id < hub")))
-        pairs = stored(f"pairs-{turn}", pairs.distinct())
-        links = links.union(stored(f"links-{turn}", _verified(pairs, _sets(_with_ids(texts, pairs)))))
-        groups = stored(f"groups-{turn}", connected_components(links))
-        # Small keys are done; the hubs of large ones have met all members.
-        rest = keys.join(large.select("key").distinct(), "key", "left_semi")
-        keys = stored(f"keys-{turn}", rest.join(large.select("key", F.col("hub").alias("id")), ["key", "id"], "left_anti"))
-    groups = groups if groups is not None else connected_components(links)
+    hub = F.min_by(F.struct("id", "n_shingles"), F.xxhash64("id"))
+    hubs = keys.groupBy("key").agg(hub.alias("hub"), F.count("*").alias("members")).where("members > 1")
+    hubs = stored("hubs", hubs.select("key", "hub.id", "hub.n_shingles", "members", F.col("hub.id").alias("component")))
+    pairs = _comparable(keys.withColumn("component", F.col("id")).join(_as_hub(hubs), "key"))
+    pairs = stored("hub-pairs", pairs.distinct())
+    hub_links = stored("hub-links", _verified(pairs, _sets(_with_ids(texts, pairs))))
+    links = links.union(hub_links)
+    groups = stored("hub-groups", connected_components(links))
+
+    placed = keys.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    mixed = stored("mixed-keys", hubs.join(mixed, "key", "left_semi").select("key", "members"))
+    small = placed.join(mixed.where(F.col("members") <= SMALL_KEY), "key", "left_semi")
+    pairs = _comparable(small.join(_as_hub(small), "key").where("id < hub"))
+    # The hub of a large key is now the member with most links: few differ much from it.
+    linked = hub_links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("linked"))
+    large = stored("large-keys", placed.join(mixed.where(F.col("members") > SMALL_KEY), "key", "left_semi").join(linked, "id", "left"))
+    centre = F.max_by(F.struct("id", "n_shingles", "component"), F.struct(F.coalesce("linked", F.lit(0)), F.xxhash64("id")))
+    centres = _as_hub(large.groupBy("key").agg(centre.alias("centre")).select("key", "centre.*"))
+    met = stored("met", large.drop("linked").join(centres, "key").drop("key").distinct())
+    pairs = pairs.union(_comparable(met))
+    ids = met.select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    changes = stored("differences", _differences(met, _sets(_with_ids(texts, ids)), frequent))
+    finer = changes.where("as_far").join(_as_hub(changes.where("as_other")), "key")
+    pairs = stored("pairs", pairs.union(_comparable(finer)).distinct())
+    links = links.union(stored("links", _verified(pairs, _sets(_with_ids(texts, pairs)))))
+    groups = stored("groups", connected_components(links))
     rows = profile.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return rows.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
