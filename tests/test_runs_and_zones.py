@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tripmart.operators.aggregate import zone_trips
+from tripmart.operators.aggregate import zone_tip_ranking, zone_trips
 from tripmart.operators.quality import unknown_zones
 from tripmart.plans.monthly import StepFailed, run_step
 
@@ -60,3 +60,12 @@ def test_zone_names_are_trimmed_and_unmatched_are_null(spark):
     got = {r.pu_location_id: (r.borough, r.zone_name) for r in zone_trips(location, zones).collect()}
     assert got == {7: ("Borough", "Café Park"), 8: (None, None), None: (None, None),
                    265: (None, "Outside")}
+
+
+def test_zone_tip_ranking_shares_ranks_and_skips_small_zones(spark):
+    location = spark.createDataFrame(
+        [(1, 100, 20.0), (2, 500, 20.0), (3, 150, 10.0), (4, 99, 50.0), (5, 200, float("nan")), (6, 200, None), (None, 900, 30.0)],
+        "pu_location_id int, trip_count bigint, avg_tip_pct double")
+    zones = spark.createDataFrame([(1, " Queens\t", "Astoria ", None), (3, None, "Noho", None)], ZONES)
+    got = {r.pu_location_id: (r.tip_rank, r.borough, r.zone_name) for r in zone_tip_ranking(location, zones).collect()}
+    assert got == {1: (1, "Queens", "Astoria"), 2: (1, None, None), 3: (3, None, "Noho"), 5: (None, None, None), 6: (None, None, None)}

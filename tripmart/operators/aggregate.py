@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.features import ensure_year_month, filter_min_year
@@ -87,19 +87,38 @@ def _without_margins(name: str) -> Column:
     return F.regexp_replace(name, r"^\s+|\s+$", "")
 
 
-def zone_trips(location: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips per pickup zone with trimmed borough and zone names from the lookup."""
-    names = zones.select(
+def _zone_names(zones: DataFrame) -> DataFrame:
+    """Zone ids with trimmed borough and zone names."""
+    return zones.select(
         F.col("LocationID").cast("bigint").alias("_zone_id"),
         _without_margins("Borough").alias("borough"),
         _without_margins("Zone").alias("zone_name"),
     )
+
+
+def zone_trips(location: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per pickup zone with trimmed borough and zone names from the lookup."""
+    names = _zone_names(zones)
     joined = location.join(
         names, location["pu_location_id"].cast("bigint") == names["_zone_id"], "left"
     )
     return joined.select("pu_location_id", "trip_count", "borough", "zone_name")
 
 
+def zone_tip_ranking(location: DataFrame, zones: DataFrame, min_trips: int = 100) -> DataFrame:
+    """Pickup zones of at least ``min_trips`` trips ranked by average tip percent, highest first.
+
+    Equal averages share a rank.  A zone without a number as its average has
+    no rank and does not count for others.  The ranking covers one row per zone.
+    """
+    rated = F.col("avg_tip_pct").isNotNull() & ~F.isnan("avg_tip_pct")
+    enough = location.where(F.col("pu_location_id").isNotNull() & (F.col("trip_count") >= min_trips))
+    order = Window.partitionBy(rated).orderBy(F.desc("avg_tip_pct"))
+    ranked = enough.withColumn("tip_rank", F.when(rated, F.rank().over(order)))
+    named = ranked.join(_zone_names(zones), F.col("pu_location_id") == F.col("_zone_id"), "left")
+    return named.select("tip_rank", "pu_location_id", "borough", "zone_name", "trip_count", "avg_tip_pct")
+
+
 def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
     """One row: the number of rows, repeats included."""
     return df.agg(F.count(F.lit(1)).alias(name))

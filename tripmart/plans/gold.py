@@ -118,6 +118,13 @@ def dashboard_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.zone_trips(location, tables.zones).orderBy("pu_location_id")
 
 
+def zone_tip_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones with enough trips by average tip percent, best first."""
+    location = agg.gold_location(silver_trips(spark, data_dir))
+    ranking = agg.zone_tip_ranking(location, TripTables.open(spark, data_dir).zones)
+    return ranking.orderBy(F.asc_nulls_last("tip_rank"), "pu_location_id")
+
+
 def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the year's trip deliveries as delivered."""
     return agg.row_count(TripTables.open(spark, data_dir).records)
