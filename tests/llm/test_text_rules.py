@@ -96,6 +96,16 @@ def test_groups(docs, texts, spark):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_rows_without_an_id_or_with_a_shared_one_stay(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
+    rows = [(None, first), (None, second), (None, second), (1, first), (1, second), (2, second + " more"), (3, None), (3, ""), (0, third),
+            (4, third), (4, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(rows[:5] + rows[6:9])
+
+
 def test_repeated_strings(docs, texts):
     length = 20
     data = {i: (t or "").encode() for i, t in texts.items()}

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from tripmart.config import run_dir
 from tripmart.llm.components import connected_components
 from tripmart.llm.shingles import mix, shingle_set
-from tripmart.llm.tables import id_and_text, read_texts
+from tripmart.llm.tables import id_and_text, keyed_rows, read_texts
 
 #: Links need ``100 * shared >= PERCENT * united`` shingles.
 PERCENT = 80
@@ -316,9 +316,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the smallest id."""
-    others = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    """``docs`` with one row of each near-duplicate group, that with the smallest ``doc_id``.
+
+    Rows are grouped by their own texts, also where they share a ``doc_id``.
+    All rows without ``doc_id`` stay.
+    """
+    rows = keyed_rows(docs)
+    known = rows.where("row.doc_id IS NOT NULL")
+    groups = near_duplicate_groups(known.select(F.col("key").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "key")
+    kept = groups.join(known.select("key", "row.doc_id"), "key").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "key"))["key"].alias("key"))
+    return known.join(kept, "key", "left_semi").union(rows.where("row.doc_id IS NULL")).select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
