@@ -129,6 +129,16 @@ def test_widespread_lines_go_and_copies_stay(spark):
     assert all(got[i].text == text and got[i].n_removed == 0 for i, text, _ in rows[12:])
 
 
+def test_short_pages_lose_their_boilerplate_but_near_copies_stay(spark):
+    notice = "this long notice about the use of the site stands below every page of it"
+    page = [f"passage {i} of a longer text that six sites have copied with hardly a change" for i in range(12)]
+    rows = [(i, f"own words {i}\n{notice}", f"site{i}") for i in range(6)]
+    rows += [(10 + i, "\n".join([*page, f"seen by reader {i}"]), f"site{i}") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert got == {i: f"own words {i}" if i < 10 else text for i, text, _ in rows}
+
+
 def test_difference_keys_meet_all_links():
     """Of two linked sets, one of them not linked with the hub, the keys have one in common."""
     rng = np.random.default_rng(1)
