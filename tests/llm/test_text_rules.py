@@ -139,6 +139,15 @@ def test_short_pages_lose_their_boilerplate_but_near_copies_stay(spark):
     assert got == {i: f"own words {i}" if i < 10 else text for i, text, _ in rows}
 
 
+def test_short_lines_go_from_the_ends_only(spark):
+    rows = [(i, "\n".join([f"own text {k} of page {i} with enough words" for k in range(4)] + ["Yes."]
+                          + [f"more text {k} of page {i} with enough words" for k in range(4)] + ["All rights reserved.", ""]), f"site{i}")
+            for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert got == {i: text.replace("All rights reserved.\n", "") for i, text, _ in rows}
+
+
 def test_difference_keys_meet_all_links():
     """Of two linked sets, one of them not linked with the hub, the keys have one in common."""
     rng = np.random.default_rng(1)

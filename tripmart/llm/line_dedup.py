@@ -4,6 +4,9 @@ A HyperLogLog sketch of the sites of each line merges by plain aggregation,
 whatever the number of sites.  Where a sketch's estimate lies so near the
 threshold that its error could decide, the distinct sites are counted exactly.
 
+Short lines recur by chance, but then anywhere in a text.  They are boilerplate
+if they mostly stand at the start or end of documents, and on more sites.
+
 Pages copied as a whole to many sites consist of widespread lines, too.  So a
 text that would lose most of itself is compared with others like it, and stays
 whole if it has an equal or near-duplicate one.
@@ -19,7 +22,8 @@ from tripmart.llm.tables import read_texts
 from tripmart.llm.words import WHITE_SPACE, ascii_lower, split_words, window_keys
 
 MIN_SITES = 5
-MIN_WORDS = 5
+#: Lines of fewer words are short: they need SHORT_TIMES as many sites, within EDGE lines of the start or end.
+MIN_WORDS, SHORT_TIMES, EDGE = 5, 2, 2
 #: Share of a document's characters up to which boilerplate is cut out of it, copy or not.
 MAX_SHARE = 0.5
 #: Percent of their united shingles, runs of SHINGLE words, that near duplicates share.
@@ -32,26 +36,40 @@ MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, ``text_key``, ``site``, position, size and key of each line of ``min_words`` words or more."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.length("text").alias("text_size"), "site",
-                        F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    long_enough = F.col("line").rlike(rf"^\s*(?:\S+\s+){{{min_words - 1}}}\S")
-    return lines.where(long_enough).select("doc_id", "text_key", "text_size", "site", "at", F.length("line").alias("size"),
-                                           F.xxhash64(F.trim("line")).alias("line_key"))
+    """``doc_id``, ``text_key``, ``site``, position, size and key of each line that is not blank.
+
+    ``short`` marks lines of fewer than ``min_words`` words, ``edge`` those at the start or end of a text.
+    """
+    split = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line")))
+    filled = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.length("text").alias("text_size"), "site",
+                         F.filter(split, lambda x: x["line"].rlike(r"\S")).alias("filled"))
+    lines = filled.select("doc_id", "text_key", "text_size", "site", F.size("filled").alias("n"),
+                          F.posexplode("filled").alias("i", "x"))
+    return lines.select("doc_id", "text_key", "text_size", "site", "x.at", F.length("x.line").alias("size"),
+                        F.xxhash64(F.trim("x.line")).alias("line_key"),
+                        (~F.col("x.line").rlike(rf"^\s*(?:\S+\s+){{{min_words - 1}}}\S")).alias("short"),
+                        ((F.col("i") < EDGE) | (F.col("i") >= F.col("n") - EDGE)).alias("edge"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """The ``line_key`` values found on at least ``min_sites`` distinct sites."""
-    spread = lines.groupBy("line_key").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites"))
-    spread = spread.select("line_key", F.hll_sketch_estimate("sites").alias("n"))
-    spread = spread.where(F.col("n") >= min_sites * (1 - MARGIN) - 1)
+    """The ``line_key`` values found on at least ``min_sites`` distinct sites.
+
+    Short lines need SHORT_TIMES as many with the line at an edge, and at least half of all their places there.
+    """
+    lines = lines.withColumn("site", F.when(~F.col("short") | F.col("edge"), F.col("site")))
+    least = F.when(F.col("short"), min_sites * SHORT_TIMES).otherwise(min_sites)
+    spread = lines.groupBy("line_key", "short").agg(
+        F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites"), F.avg(F.col("edge").cast("int")).alias("at_edge"))
+    spread = spread.where(~F.col("short") | (F.col("at_edge") >= 0.5))
+    spread = spread.select("line_key", least.alias("least"), F.hll_sketch_estimate("sites").alias("n"))
+    spread = spread.where(F.col("n") >= F.col("least") * (1 - MARGIN) - 1)
     path = run_dir(lines.sparkSession, "line-spread")
     spread.write.parquet(path)
     spread = lines.sparkSession.read.parquet(path)
-    sure = F.col("n") > min_sites * (1 + MARGIN) + 1
-    near = spread.where(~sure).select("line_key")
-    exact = (lines.select("line_key", "site").join(near, "line_key", "left_semi").distinct()
-             .groupBy("line_key").count().where(F.col("count") >= min_sites))
+    sure = F.col("n") > F.col("least") * (1 + MARGIN) + 1
+    near = spread.where(~sure).select("line_key", "least")
+    exact = (lines.where("site IS NOT NULL").select("line_key", "site").join(near, "line_key").distinct()
+             .groupBy("line_key", "least").count().where(F.col("count") >= F.col("least")))
     return spread.where(sure).select("line_key").union(exact.select("line_key"))
 
 
@@ -100,7 +118,7 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int
     """``docs`` (``doc_id``, ``text``, a site column) with widespread lines cut out of ``text``.
 
     Lines count as equal without surrounding blanks; those of fewer than
-    ``min_words`` words stay, as they recur by chance.  A document of which
+    ``min_words`` words go only from the start and end of texts.  A document of which
     more than ``max_share`` would go stays as it is if it is a copy as a whole,
     for document deduplication to judge.  All rows and columns stay; NULL and
     empty texts are unchanged, and a NULL site is no site.  ``n_lines`` and
@@ -109,7 +127,7 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.col(site_col).cast("string").alias("site"))
     lines = _lines(texts, min_words)
-    marked = lines.join(widespread_lines(lines, min_sites), "line_key", "left_semi")
+    marked = lines.where(~F.col("short") | F.col("edge")).join(widespread_lines(lines, min_sites), "line_key", "left_semi")
     marked = marked.groupBy("doc_id", "text_key", "text_size").agg(
         F.collect_set(F.struct("at", "size")).alias("gone"), F.count("*").alias("n"))
     path = run_dir(spark, "marked-lines")
