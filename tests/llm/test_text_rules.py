@@ -79,6 +79,15 @@ def test_contamination(spark, docs, texts, set_limit):
         assert (got[i].n_words, got[i].n_hit, set(got[i]["items"])) == (len(words), len(hit), found)
 
 
+def test_contaminated_rows_go_by_their_own_text(spark):
+    passage, clean = (" ".join(f"{w}{i}" for i in range(12)) for w in "ab")
+    rows = [(None, passage), (None, clean), (1, f"so {passage}"), (1, clean), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = decontaminate.remove_contaminated(docs, spark.createDataFrame([(7, passage)], "item_id long, text string"))
+    assert left.columns == docs.columns
+    assert Counter(map(tuple, left.collect())) == Counter([rows[1], *rows[3:]])
+
+
 def test_groups(docs, texts, spark):
     sets = {}
     for i, text in texts.items():

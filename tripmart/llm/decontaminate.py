@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import id_and_text, read_texts
+from tripmart.llm.tables import id_and_text, keyed_rows, read_texts
 from tripmart.llm.words import ascii_lower, split_words, window_keys
 
 WINDOW = 10
@@ -120,12 +120,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window; all columns stay.
+    """``docs`` without the rows that hold a benchmark window; all columns stay.
 
-    Rows that share a ``doc_id`` go together.
+    Each row is judged by its own text, whatever its ``doc_id``.
     """
-    found = find_contamination(docs, benchmark, window)
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed_rows(docs)
+    found = find_contamination(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark, window)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("key"))
+    return rows.join(hit, "key", "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
