@@ -55,6 +55,14 @@ def test_quality_counts(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
 
 
+def test_stop_words_count_in_any_case_and_with_punctuation(spark):
+    names = " ".join(f"name{chr(97 + i)}" for i in range(24))
+    rows = [(1, f"The {names} «De, (Pas.)"), (2, " ".join(names.split()[:12])), (3, f"{names} other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_stop_words, r.kept) for r in quality.judge_quality(docs).collect()}
+    assert got == {1: (3, True), 2: (0, True), 3: (0, False)}
+
+
 def _plain_words(text):
     lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)

@@ -17,25 +17,31 @@ from tripmart.llm.words import WHITE_SPACE, split_words, window_keys
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes while ``low <= part / whole <= high``; a bound of None is open."""
+    """A document passes while ``low <= part / whole <= high``; a bound of None is open.
+
+    A ``whole`` of less than ``least`` always passes.
+    """
 
     name: str
     part: str
     whole: str
     low: float | None = None
     high: float | None = None
+    least: int = 0
 
     def broken(self) -> Column:
         part, whole = F.col(self.part), F.col(self.whole)
         low = part < whole * self.low if self.low is not None else F.lit(False)
-        return low | (part > whole * self.high) if self.high is not None else low
+        outside = low | (part > whole * self.high) if self.high is not None else low
+        return outside & (whole >= self.least) if self.least else outside
 
 
 #: What running text in English, German, French and Spanish keeps to.
+#: In under 25 words, a single missing stop word would decide.
 RULES = (
     Rule("word_length", "word_chars", "n_words", low=2.5, high=12.0),
     Rule("symbols", "n_symbols", "n_words", high=0.1),
-    Rule("stop_words", "n_stop_words", "n_words", low=0.04),
+    Rule("stop_words", "n_stop_words", "n_words", low=0.04, least=25),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.5),
 )
 
@@ -46,6 +52,8 @@ STOP_WORDS = (
     "de la le et les des en un du une que pour est dans qui par au sur pas avec "
     "el y los se las del por con no una su para al es lo"
 ).split()
+#: Punctuation that may surround a stop word.
+AROUND = ".,;:!?¡¿…\"'`()[]{}«»‹›“”„‘’‚*_-–—"
 
 
 def measure_quality(docs: DataFrame, *keep: str) -> DataFrame:
@@ -65,7 +73,7 @@ def measure_quality(docs: DataFrame, *keep: str) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("words", lambda w: F.btrim(F.lower(w), F.lit(AROUND)).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
     # Most texts repeat no window; only for the others are the windows ordered to find which.
