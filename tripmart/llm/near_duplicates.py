@@ -11,8 +11,8 @@ ones last, so linked documents share a shingle early in that order:
   classes of frequent shingles, share two of one class: pairs within a class
   are the keys of frequent shingles.
 
-Documents with a common key are verified on their whole shingle sets.  They
-are first compared with one member of the key only, its hub; what this links
+Documents with a common key are verified on their whole shingle sets, unless
+small bitmaps of the sets already show that they differ too much.  They are first compared with one member of the key only, its hub; what this links
 needs no further comparison, so a group of thousands of copies costs one
 comparison a copy.  What a small key still holds of different components is
 then compared in one go.  In a large key each member is described by how it
@@ -55,6 +55,27 @@ def _needed(n: int) -> int:
     return -(-PERCENT * n // 100)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each shingle's last digits, two places a shingle at least; sizes are powers of two."""
+    places = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    found = np.zeros(places, bool)
+    found[(shingles & np.uint64(places - 1)).astype(np.int64)] = True
+    return np.packbits(found)
+
+
+def may_link(bits_a: np.ndarray, n_a: int, bits_b: np.ndarray, n_b: int) -> bool:
+    """Whether sets of ``n_a`` and ``n_b`` shingles with these bitmaps can link.
+
+    Every bit that only one of them has stands for a shingle, at least, that
+    the other lacks.  A larger bitmap is folded to the size of the smaller.
+    """
+    size = min(len(bits_a), len(bits_b))
+    a, b = (np.bitwise_or.reduce(bits.reshape(-1, size)) for bits in (bits_a, bits_b))
+    both = np.bitwise_count(a & b).sum()
+    shared = int(min(n_a - np.bitwise_count(a).sum() + both, n_b - np.bitwise_count(b).sum() + both))
+    return 100 * shared >= PERCENT * (n_a + n_b - shared)
+
+
 def rare_first(shingles: np.ndarray, frequent: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rare ones of sorted ``shingles``, and the frequent ones by frequency."""
     at = np.searchsorted(frequent, shingles)
@@ -94,7 +115,7 @@ def signature_keys(shingles: np.ndarray, frequent: np.ndarray, place: np.ndarray
 
 
 def _profile(docs: DataFrame) -> DataFrame:
-    """Size and digest of each shingle set; the first row of a batch has the shingles it often repeats."""
+    """Size, digest and bitmap of each shingle set; the first row of a batch has the shingles it often repeats."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text) for text in batch.column("text").to_pylist()]
@@ -106,11 +127,12 @@ def _profile(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                pa.array([bitmap(s).tobytes() for s in sets], pa.binary()),
                 pa.array([[{"shingle": s, "times": t} for s, t in r] for r in repeated] + [None] * (len(sets) - 1),
                          pa.list_(pa.struct([("shingle", pa.int64()), ("times", pa.int64())]))),
-            ], names=["doc_id", "n_shingles", "digest", "repeated"])
+            ], names=["doc_id", "n_shingles", "digest", "bits", "repeated"])
 
-    return docs.mapInArrow(profile, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, digest binary, "
+    return docs.mapInArrow(profile, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, digest binary, bits binary, "
                                     "repeated array<struct<shingle:long,times:long>>")
 
 
@@ -172,6 +194,20 @@ def _comparable(met: DataFrame) -> DataFrame:
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
 
 
+def _likely(pairs: DataFrame, profile: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that may link by their bitmaps."""
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = ([np.frombuffer(v.as_buffer(), np.uint8) for v in batch.column(c)] for c in ("x", "y"))
+            sizes = (batch.column(c).to_pylist() for c in ("n_x", "n_y"))
+            keep = [may_link(a, n, b, m) for a, b, n, m in zip(x, y, *sizes, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    first = profile.select(F.col("doc_id").alias("a"), F.col("bits").alias("x"), F.col("n_shingles").alias("n_x"))
+    second = profile.select(F.col("doc_id").alias("b"), F.col("bits").alias("y"), F.col("n_shingles").alias("n_y"))
+    return pairs.join(second, "b").join(first, "a").mapInArrow(likely, pairs.select("a", "b").schema).distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) that link."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,7 +324,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     hubs = keys.groupBy("key").agg(hub.alias("hub"), F.count("*").alias("members")).where("members > 1")
     hubs = stored("hubs", hubs.select("key", "hub.id", "hub.n_shingles", "members", F.col("hub.id").alias("component")))
     pairs = _comparable(keys.withColumn("component", F.col("id")).join(_as_hub(hubs), "key"))
-    pairs = stored("hub-pairs", pairs.distinct())
+    pairs = stored("hub-pairs", _likely(pairs.distinct(), profile))
     hub_links = stored("hub-links", _verified(pairs, _sets(_with_ids(texts, pairs))))
     links = links.union(hub_links)
     groups = stored("hub-groups", connected_components(links))
@@ -308,7 +344,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ids = met.select(F.col("hub").alias("a"), F.col("id").alias("b"))
     changes = stored("differences", _differences(met, _sets(_with_ids(texts, ids)), frequent))
     finer = changes.where("as_far").join(_as_hub(changes.where("as_other")), "key")
-    pairs = stored("pairs", pairs.union(_comparable(finer)).distinct())
+    pairs = stored("pairs", _likely(pairs.union(_comparable(finer)).distinct(), profile))
     links = links.union(stored("links", _verified(pairs, _sets(_with_ids(texts, pairs)))))
     groups = stored("groups", connected_components(links))
     rows = profile.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
