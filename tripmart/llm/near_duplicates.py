@@ -44,8 +44,9 @@ PERCENT = 80
 FREQUENT, MOST_FREQUENT = 16, 1_000_000
 #: Texts of fewer shingles use single keys for frequent shingles as well.
 SHORT = 32
-#: Members of a key up to which all of them are compared with each other.
-SMALL_KEY = 32
+#: Members of a key up to which all of them are compared with each other.  Beyond, describing a member by its
+#: differences takes fewer rows than comparing it with all others.
+SMALL_KEY = 256
 #: Ids that are sent to all tasks at most, 8 bytes each; more are joined.
 MOST_IDS = 1_000_000
 
@@ -345,10 +346,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     changes = stored("differences", _differences(met, _sets(_with_ids(texts, ids)), frequent))
     finer = changes.where("as_far").join(_as_hub(changes.where("as_other")), "key")
     pairs = stored("pairs", _likely(pairs.union(_comparable(finer)).distinct(), profile))
-    links = links.union(stored("links", _verified(pairs, _sets(_with_ids(texts, pairs)))))
-    groups = stored("groups", connected_components(links))
+    links = stored("links", _verified(pairs, _sets(_with_ids(texts, pairs))))
+    # What is left to join are the groups so far.
+    for end in ("a", "b"):
+        own = groups.withColumnRenamed("id", end)
+        links = links.join(own, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = stored("groups", connected_components(links)).select(F.col("id").alias("component"), F.col("component").alias("whole"))
     rows = profile.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    return rows.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    rows = rows.withColumn("component", F.coalesce("component", "doc_id")).join(joined, "component", "left")
+    return rows.select("doc_id", "n_shingles", F.coalesce("whole", "component").alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
