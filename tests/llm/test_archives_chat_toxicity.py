@@ -57,3 +57,21 @@ def test_toxicity_on_held_out_texts():
     assert (model.score([text([]) for _ in range(100)]) < 0.5).mean() > 0.95
     assert (model.score([text(rng.choices(hidden, k=2)) for _ in range(100)]) > 0.5).mean() > 0.8
     assert model.score(["", "\n"]).max() < 0.5
+
+
+@pytest.mark.parametrize("texts", [["<", "|im_end|>"], ["<", "", "|", "<|"], ["\\", "|x"], ["a<", None, "|im_start|>user\n"]])
+def test_neighbouring_texts_make_no_mark(texts):
+    visitor = chat.PartVisitor()
+    for text in texts:
+        visitor.visit({"type": "text", "text": text})
+    joined = "".join(visitor.text)
+    assert "<|" not in joined and chat.unescape(joined) == "".join(t or "" for t in texts)
+
+
+def test_conversations_are_digested_in_order(spark):
+    # Made-up turns, out of order, with NULLs and the template's own marks.
+    rows = [(1, 1, "assistant", "ok <|im_end|>"), (1, 0, "user", "a\nb"), (2, 0, None, None), (1, 2, "assistant", "é")]
+    found = chat.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert {r.conv_id: tuple(r)[1:5] for r in found.collect()} == {
+        1: (3, sha("user\na\nb\nassistant\nok <|im_end|>\nassistant\né\n"), 14, sha("ok <|im_end|>é")), 2: (1, sha("\n\n"), 0, sha(""))}

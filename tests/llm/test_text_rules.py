@@ -186,3 +186,21 @@ def test_difference_keys_meet_all_links():
                     pairs += 1
                     assert len(np.intersect1d(found[as_far], others[as_other]))
     assert pairs > 1000
+
+
+@pytest.mark.parametrize("set_limit", [100_000, 0])
+def test_benchmark_items_without_id_count(spark, set_limit):
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"so {passage}"), (2, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage)], "item_id long, text string")
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in decontaminate.find_contamination(docs, items, set_limit=set_limit).collect()}
+    assert found == {1: (12, []), 2: (0, [])}
+
+
+def test_boilerplate_keeps_columns_of_any_name(spark):
+    footer = "this footer line stands on every single site"
+    rows = [(i, f"own words of page {i} here\nand {i} more of them follow\n{footer}", f"site{i}", "a", "b", "c", "d") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, text_key string, _lines string, _removed string, row string")
+    left = line_dedup.remove_boilerplate(docs)
+    assert left.columns == [*docs.columns, "n_lines", "n_removed"]
+    assert sorted(map(tuple, left.collect())) == [(i, text.removesuffix("\n" + footer), *rest, 3, 1) for i, text, *rest in rows]

@@ -52,7 +52,11 @@ class PartVisitor:
         getattr(self, f"visit_{part['type']}", self.visit_unknown)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.text.append(escape(part["text"] or ""))
+        text = escape(part["text"] or "")
+        if text.startswith("|") and self.text and self.text[-1].endswith("<"):
+            text = "\\" + text  # the end of the last part and the start of this one would read as a mark
+        if text:
+            self.text.append(text)
 
     def visit_image(self, part: dict) -> None:
         self._attach(part, ceil((part["width"] or 0) / self.patch) * ceil((part["height"] or 0) / self.patch))

@@ -70,7 +70,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
     One row for each input row, repeated ones too: ``doc_id``, ``n_words``,
     ``n_hit`` words inside an occurrence, ``items`` found and ``hits``, the
-    merged word ranges (``begin``, ``end``).  NULL texts have no words.
+    merged word ranges (``begin``, ``end``).  NULL texts have no words.  The
+    windows of a benchmark item without id count, but it is not among ``items``.
     """
     spark = docs.sparkSession
     windows = benchmark_windows(benchmark, window)
@@ -98,12 +99,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     scanned = scanned.select("row", "doc_id", "n_words",
                              F.explode_outer(F.concat(none, *map(candidates, lengths))).alias("w"))
     scanned = scanned.select("row", "doc_id", "n_words", "w.*")
+    windows = windows.withColumn("found", F.lit(True))
     if len(keys) <= set_limit:  # each key has few items, so the table is bounded too
         windows = F.broadcast(spark.createDataFrame(windows.collect(), windows.schema))
     hits = scanned.join(windows, ["n", "key", "passage"], "left")
     found = hits.groupBy("row", "doc_id", "n_words").agg(
         F.collect_set("item_id").alias("items"),
-        F.array_sort(F.collect_set(F.when(F.col("item_id").isNotNull(), F.struct(
+        F.array_sort(F.collect_set(F.when(F.col("found"), F.struct(
             "begin", (F.col("begin") + F.col("n")).alias("end"))))).alias("ranges"))
     start = F.array().cast("array<struct<begin:int,end:int>>")
 

@@ -62,7 +62,9 @@ def _words(text: Column) -> Column:
 
 def notice_runs(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """``notice``, ``label``, ``n_notice`` words, ``key`` and place ``at`` of each run of each notice."""
-    table = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, label string, text string")
+    rows = [F.struct(F.lit(i).alias("notice"), F.lit(label).alias("label"), F.lit(text).alias("text"))
+            for i, (label, text) in enumerate(notices)]
+    table = spark.range(1).select(F.inline(F.array(*rows)))
     words = table.select("notice", "label", _words(F.col("text")).alias("words"))
     hashes = words.select("notice", "label", F.size("words").alias("n_notice"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     return hashes.select("notice", "label", "n_notice", F.posexplode(window_keys(F.col("hashes"), RUN)).alias("at", "key"))

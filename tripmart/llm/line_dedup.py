@@ -140,16 +140,16 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int
     copied = _copied_texts(texts, marked, max_share)
     marked = marked.where(~much).union(marked.where(much).join(copied, "text_key", "left_anti").select(marked.columns))
     marked = marked.select("doc_id", "text_key", "_removed")
-    split = docs.withColumn("text_key", F.xxhash64("text"))
+    split = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
     joined = split.alias("d").join(marked.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.doc_id"))
                                    & (F.col("d.text_key") == F.col("m.text_key")), "left")
-    cut = joined.select("d.*", "_removed").withColumn("_lines", F.split("text", "\n"))
-    rest = F.array_join(F.filter("_lines", lambda line, i: ~F.array_contains(F.col("_removed"), i)), "\n")
-    return cut.withColumns({
-        "text": F.when(F.col("_removed").isNotNull(), rest).otherwise(F.col("text")),
-        "n_lines": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
-        "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long"),
-    }).select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed")
+    cut = joined.select("d.row", "_removed", F.split("d.text", "\n").alias("lines"))
+    rest = F.array_join(F.filter("lines", lambda line, i: ~F.array_contains(F.col("_removed"), i)), "\n")
+    text = F.when(F.col("_removed").isNotNull(), rest).otherwise(F.col("row.text")).alias("text")
+    return cut.select(
+        *[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")],
+        F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,7 +189,8 @@ def prove(manifest: Manifest, requests: DataFrame, claim: str = "leaf", fan_out:
             yield pa.RecordBatch.from_arrays([batch.column("way"), batch.column("deep"), pa.array(nodes, pa.string()),
                                               pa.array(paths, pa.list_(pa.string()))], names=["way", "deep", "node", "path"])
 
-    ways = groups.select("way", "deep", F.lit(manifest.root).alias("node"), F.array().cast("array<string>").alias("path"))
+    ways = groups.select("way", "deep", F.lit(manifest.root).cast("string").alias("node"), F.array().cast("array<string>").alias("path"))
+    ways = _stored(ways, f"{folder}/ways")
     for i in range(longest):
         met = ways.join(manifest.records, F.col("node") == F.col("digest"), "left").withColumn("digit", F.get("way", F.lit(i)))
         ways = _stored(met.mapInArrow(step, ways.schema), f"{folder}/ways-{i}")
