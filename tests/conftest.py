@@ -44,6 +44,16 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tip_model(spark, sf01) -> str:
+    """The path of a tip model trained on the trips of ``sf01``, where scoring looks for it."""
+    from tripmart.plans import model
+
+    path = model.model_path(spark, sf01)
+    model.train_tip_model(spark, sf01, path)
+    return path
+
+
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_rows_match, duck_rows
-from tripmart.plans import bronze, gold, gold_sql, load, model, monthly, quality, quality_sql, silver, silver_sql
+from tripmart.plans import analysis, bronze, gold, gold_sql, load, model, monthly, quality, quality_sql, silver, silver_sql
 
 CASES = [
     (silver.conform_trips, silver_sql.CONFORM_TRIPS_SQL),
@@ -58,7 +58,10 @@ MORE_CASES = [
     (model.scoring_inputs_enriched, gold_sql.SCORING_INPUTS_ENRICHED_SQL),
     (load.silver_partitioned_write, gold_sql.SILVER_PARTITIONED_WRITE_SQL),
     (load.gold_publish, gold_sql.GOLD_PUBLISH_SQL),
-    (monthly.monthly_batch_run, gold_sql.MONTHLY_BATCH_RUN_SQL),
+    (analysis.revenue_restatement, analysis.REVENUE_RESTATEMENT_SQL),
+    (analysis.route_fare_guide, analysis.ROUTE_FARE_GUIDE_SQL),
+    (analysis.zone_daily_demand, analysis.ZONE_DAILY_DEMAND_SQL),
+    (analysis.trips_under_way, analysis.TRIPS_UNDER_WAY_SQL),
 ]
 
 
@@ -68,3 +71,10 @@ def test_quality_job_matches_reference_sql(spark, sf01, job, sql):
     cols, expected = duck_rows(sf01, sql)
     assert result.columns == cols
     assert_rows_match([tuple(r) for r in result.collect()], expected)
+
+
+def test_monthly_run_matches_reference_sql(spark, sf01, tip_model):
+    result = monthly.monthly_batch_run(spark, sf01)
+    cols, expected = duck_rows(sf01, gold_sql.MONTHLY_BATCH_RUN_SQL)
+    assert result.columns == cols
+    assert_rows_match([tuple(r) for r in result.collect()], expected)

@@ -161,6 +161,6 @@ def test_scoring_without_a_model_fails_clearly(spark, sf001, monkeypatch):
     import pytest
 
     missing = os.path.join(tempfile.mkdtemp(prefix="model-"), "none")
-    monkeypatch.setattr(tip_jobs, "model_path", lambda spark: missing)
+    monkeypatch.setattr(tip_jobs, "model_path", lambda spark, data_dir: missing)
     with pytest.raises(FileNotFoundError, match="tip_model_training"):
         tip_jobs.tip_scoring(spark, sf001)

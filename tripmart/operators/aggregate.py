@@ -87,7 +87,7 @@ def _without_margins(name: str) -> Column:
     return F.regexp_replace(name, r"^\s+|\s+$", "")
 
 
-def _zone_names(zones: DataFrame) -> DataFrame:
+def zone_names(zones: DataFrame) -> DataFrame:
     """Zone ids with trimmed borough and zone names."""
     return zones.select(
         F.col("LocationID").cast("bigint").alias("_zone_id"),
@@ -98,7 +98,7 @@ def _zone_names(zones: DataFrame) -> DataFrame:
 
 def zone_trips(location: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per pickup zone with trimmed borough and zone names from the lookup."""
-    names = _zone_names(zones)
+    names = zone_names(zones)
     joined = location.join(
         names, location["pu_location_id"].cast("bigint") == names["_zone_id"], "left"
     )
@@ -115,7 +115,7 @@ def zone_tip_ranking(location: DataFrame, zones: DataFrame, min_trips: int = 100
     enough = location.where(F.col("pu_location_id").isNotNull() & (F.col("trip_count") >= min_trips))
     order = Window.partitionBy(rated).orderBy(F.desc("avg_tip_pct"))
     ranked = enough.withColumn("tip_rank", F.when(rated, F.rank().over(order)))
-    named = ranked.join(_zone_names(zones), F.col("pu_location_id") == F.col("_zone_id"), "left")
+    named = ranked.join(zone_names(zones), F.col("pu_location_id") == F.col("_zone_id"), "left")
     return named.select("tip_rank", "pu_location_id", "borough", "zone_name", "trip_count", "avg_tip_pct")
 
 

@@ -36,6 +36,7 @@ MONTHLY_TYPES = [
     ("avg_tip_pct", "double"), ("avg_speed_mph", "double"), ("avg_trip_duration_minutes", "double"),
 ]
 MONTHLY_PARTITIONS = ["pickup_year", "pickup_month"]
+GOLD_TABLES = {"gold_hourly_stats": HOURLY_TYPES, "gold_location_stats": LOCATION_TYPES, "gold_monthly_stats": MONTHLY_TYPES}
 
 
 def published_monthly(silver: DataFrame) -> DataFrame:
@@ -58,6 +59,11 @@ def store_monthly(monthly: DataFrame, path: str) -> DataFrame:
     return read_stored_typed(monthly.sparkSession, path, MONTHLY_TYPES)
 
 
+def read_gold(spark: SparkSession, gold_root: str) -> dict[str, DataFrame]:
+    """The stored gold tables by name."""
+    return {name: read_stored_typed(spark, os.path.join(gold_root, name), types) for name, types in GOLD_TABLES.items()}
+
+
 def build_gold(silver: DataFrame, gold_root: str, min_year_table: bool = True) -> dict[str, DataFrame]:
     """Write the hourly, zone and monthly gold tables from (stored) silver; return them read back.
 

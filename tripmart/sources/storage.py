@@ -4,7 +4,8 @@ Tables are folders of Parquet files (or another ``format`` the session
 supports).  A full replace is written to a staging folder beside the
 table and then swapped in by rename, so a run stopped midway never leaves
 a half-written table behind: the old table stays until the new one is
-complete, and a restarted run simply writes a new staging folder.  If the
+complete, and a restarted run simply writes a new staging folder.  A replaced
+table that an earlier run stored stays beside the new one, set aside.  If the
 run stopped between the two renames of the swap, the old table is put back
 before the next read or merge.  Readers
 accept only folders that carry Spark's ``_SUCCESS`` commit marker.
@@ -25,6 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+#: Tables that this process has stored; only these are removed when they are replaced.
+_stored_here: set[str] = set()
+
 
 class TableNotReadyError(RuntimeError):
     """The folder holds no committed table."""
@@ -99,27 +103,34 @@ def replace_table(
     options: dict[str, str] | None = None,
     rebalance: bool = True,
     note: str | None = None,
+    order_by: Sequence[str] = (),
 ) -> str:
     """Replace the table at ``path`` with ``df``, schema included, all or nothing.
 
     The rows are written to a staging folder next to ``path``; only after
     that job commits is the old table moved aside and the new one renamed
-    into place.  The old copy is then removed.  ``note`` names an empty file
-    that appears in the table together with the rows.  Returns ``path``.
+    into place.  ``note`` names an empty file that appears in the table
+    together with the rows.  Files are sorted by ``order_by``, so that readers
+    can skip parts of them by their statistics.  Returns ``path``.
     """
     spark = df.sparkSession
     path = path.rstrip("/")
     staging = f"{path}.__staging-{uuid.uuid4().hex[:12]}"
     frame = balanced_for_write(df, partition_by) if rebalance else df
+    if order_by:
+        frame = frame.sortWithinPartitions(*partition_by, *order_by)
     _writer(frame, fmt, partition_by, options).save(staging)
     if note:
-        fs, file = _fs(spark, f"{staging}/{note}")
-        fs.create(file, True).close()
+        mark(spark, f"{staging}/{note}")
     return swap_in(spark, staging, path)
 
 
 def swap_in(spark: SparkSession, staging: str, path: str) -> str:
-    """Move a finished folder to ``path``; what stood there is removed afterwards."""
+    """Move a finished folder to ``path``.
+
+    What stood there is removed afterwards if this process stored it, and
+    stays in a ``__retired`` folder beside ``path`` otherwise.
+    """
     restore_interrupted(spark, path)
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     retired = f"{path}.__retired-{stamp}-{uuid.uuid4().hex[:8]}"
@@ -127,11 +138,18 @@ def swap_in(spark: SparkSession, staging: str, path: str) -> str:
     if had_old:
         _rename(spark, path, retired)
     _rename(spark, staging, path)
-    if had_old:
+    if had_old and path in _stored_here:
         _remove_own(spark, retired)
+    _stored_here.add(path)
     return path
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file at ``path``."""
+    fs, file = _fs(spark, path)
+    fs.create(file, True).close()
+
+
 def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet",
                     options: dict[str, str] | None = None) -> str:
     """Replace an unpartitioned table."""
@@ -140,9 +158,9 @@ def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet",
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                       fmt: str = "parquet", options: dict[str, str] | None = None,
-                      note: str | None = None) -> str:
+                      note: str | None = None, order_by: Sequence[str] = ()) -> str:
     """Replace a whole table partitioned by ``partition_by``, files balanced per value."""
-    return replace_table(df, path, partition_by, fmt, options, rebalance=True, note=note)
+    return replace_table(df, path, partition_by, fmt, options, rebalance=True, note=note, order_by=order_by)
 
 
 def read_stored(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
