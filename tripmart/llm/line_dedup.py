@@ -140,10 +140,10 @@ def remove_boilerplate(docs: DataFrame, site_col: str = "source", min_sites: int
     copied = _copied_texts(texts, marked, max_share)
     marked = marked.where(~much).union(marked.where(much).join(copied, "text_key", "left_anti").select(marked.columns))
     marked = marked.select("doc_id", "text_key", "_removed")
-    split = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
+    split = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
     joined = split.alias("d").join(marked.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.doc_id"))
                                    & (F.col("d.text_key") == F.col("m.text_key")), "left")
-    cut = joined.select("d.row", "_removed", F.split("d.text", "\n").alias("lines"))
+    cut = joined.select("d.row", "_removed", F.split("d.row.text", "\n").alias("lines"))
     rest = F.array_join(F.filter("lines", lambda line, i: ~F.array_contains(F.col("_removed"), i)), "\n")
     text = F.when(F.col("_removed").isNotNull(), rest).otherwise(F.col("row.text")).alias("text")
     return cut.select(
