@@ -180,11 +180,15 @@ def test_difference_keys_meet_all_links():
         frequent = np.sort(np.concatenate([base[::2], extra[::3]]))
         place = rng.permutation(len(frequent)).astype(np.int32)
         keys = [near_duplicates.difference_keys(s, sets[0], min(map(len, sets)), frequent, place) for s in sets]
-        for far, (found, as_far, _) in zip(sets, keys, strict=True):
-            for other, (others, _, as_other) in zip(sets, keys, strict=True):
+        for far, (found, as_far, _, left) in zip(sets, keys, strict=True):
+            for other, (others, _, as_other, other_left) in zip(sets, keys, strict=True):
                 if not linked(far, sets[0]) and linked(far, other) and not np.array_equal(far, other):
                     pairs += 1
-                    assert len(np.intersect1d(found[as_far], others[as_other]))
+                    _, at, other_at = np.intersect1d(found[as_far], others[as_other], return_indices=True)
+                    lost = near_duplicates.lost_places(far, sets[0]) | near_duplicates.lost_places(other, sets[0])
+                    most = len(sets[0]) - np.bitwise_count(lost.view(np.uint64)).sum() + np.minimum(
+                        left[as_far][at], other_left[as_other][other_at])
+                    assert (most >= len(np.intersect1d(far, other))).any()
     assert pairs > 1000
 
 

@@ -30,7 +30,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.config import run_dir
@@ -47,6 +47,9 @@ SHORT = 32
 #: Members of a key up to which all of them are compared with each other.  Beyond, describing a member by its
 #: differences takes fewer rows than comparing it with all others.
 SMALL_KEY = 256
+#: 64-bit columns that say which shingles of its hub a document lacks.
+LOST_LONGS = 4
+LOST = [f"lost_{k}" for k in range(LOST_LONGS)]
 #: Ids that are sent to all tasks at most, 8 bytes each; more are joined.
 MOST_IDS = 1_000_000
 
@@ -228,13 +231,17 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def difference_keys(own: np.ndarray, hub: np.ndarray, least: int, frequent: np.ndarray,
-                    place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                    place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Keys by which a document that does not link with ``hub``, a far one, meets all it links with.
 
     Two flags come with each key: whether it serves the document as the far
     one of a pair, and whether it serves it as the other one.  ``least`` is the
     size of the smallest document compared with this hub.
 
+    The last array says how many shingles that the hub lacks are ``left`` from
+    this key on.  All documents have them in one order, so a pair that first
+    meets at a key shares no more of them than the smaller number.
+
     Linked sets share PERCENT / (100 + PERCENT) of their sizes' sum, a far one
     less than that with the hub.  So it shares a shingle that the hub lacks with
     every linked document, unless that one is smaller than the hub.  Then that
@@ -247,7 +254,8 @@ def difference_keys(own: np.ndarray, hub: np.ndarray, least: int, frequent: np.n
     far = common * whole < PERCENT * (len(own) + len(hub))
     # The least that it shares with any document it links with, and of that, what the hub lacks.
     shared = -(-PERCENT * (100 * len(own) + max(100 * least, PERCENT * len(own))) // (100 * whole))
-    added = np.concatenate(rare_first(added, frequent, place))[: max(0, len(added) - max(1, shared - common) + 1)]
+    lacking = len(added)
+    added = np.concatenate(rare_first(added, frequent, place))[: max(0, lacking - max(1, shared - common) + 1)]
     missing = np.setdiff1d(hub, own, assume_unique=True)
     few = max(0, -(-PERCENT * (len(hub) - len(own)) // whole))
     if not (far and shared <= common):
@@ -256,35 +264,65 @@ def difference_keys(own: np.ndarray, hub: np.ndarray, least: int, frequent: np.n
     as_far = np.full(len(added) + len(missing), far)
     as_far[len(added):] &= shared <= common
     as_other = np.arange(len(as_far)) < len(added) + few
-    return mix(np.concatenate([added, missing]) + cell), as_far, as_other
+    left = np.full(len(as_far), lacking)
+    left[:len(added)] -= np.arange(len(added))
+    return mix(np.concatenate([added, missing]) + cell), as_far, as_other, left
+
+
+def lost_places(own: np.ndarray, hub: np.ndarray) -> np.ndarray:
+    """Bits for the shingles of ``hub`` that ``own`` lacks.
+
+    Two documents together lack at least as many as their united bits.
+    """
+    lost = np.zeros(64 * LOST_LONGS, bool)
+    lost[np.flatnonzero(~np.isin(hub, own, assume_unique=True)) % len(lost)] = True
+    return np.packbits(lost).view(np.int64)
 
 
 def _differences(met: DataFrame, sets: DataFrame, shared: Broadcast) -> DataFrame:
-    """The keys of each ``id``'s differences from its ``hub``, with ``n_shingles``, ``component`` and both flags."""
+    """The keys of each ``id``'s differences from its ``hub``, with ``n_shingles``, ``component``, both flags and what bounds a pair's common part."""
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [difference_keys(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), n,
-                                     *shared.value)
-                     for x, y, n in zip(batch.column("x"), batch.column("y"), batch.column("least").to_pylist(), strict=True)]
+            own, hubs = ([np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column(c)] for c in ("x", "y"))
+            found = [difference_keys(x, y, n, *shared.value)
+                     for x, y, n in zip(own, hubs, batch.column("least").to_pylist(), strict=True)]
             if found:
-                keys, as_far, as_other = (np.concatenate(part) for part in zip(*found, strict=True))
-                rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                keys, *rest = (np.concatenate(part) for part in zip(*found, strict=True))
+                rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+                lost = np.stack([lost_places(x, y) for x, y in zip(own, hubs, strict=True)])[rows]
+                sizes = np.array([len(y) for y in hubs])[rows]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), *[batch.column(c).take(rows) for c in ("id", "n_shingles", "component")],
-                     pa.array(as_far), pa.array(as_other)],
-                    names=["key", "id", "n_shingles", "component", "as_far", "as_other"])
+                    [pa.array(keys.view(np.int64)), *[batch.column(c).take(pa.array(rows)) for c in ("id", "n_shingles", "component")],
+                     *map(pa.array, [*rest, sizes, *lost.T])],
+                    names=["key", "id", "n_shingles", "component", "as_far", "as_other", "left", "whole", *LOST])
 
     own, hubs = sets.withColumnRenamed("shingles", "x"), sets.select(F.col("id").alias("hub"), F.col("shingles").alias("y"))
     least = met.groupBy("hub").agg(F.min("n_shingles").alias("least"))
     both = met.join(own, "id").join(hubs.join(least, "hub"), "hub")
     kind = dict(met.dtypes)["id"]
     return both.select("id", "n_shingles", "component", "x", "y", "least").mapInArrow(
-        differ, f"key long, id {kind}, n_shingles long, component {kind}, as_far boolean, as_other boolean")
+        differ, f"key long, id {kind}, n_shingles long, component {kind}, as_far boolean, as_other boolean, left long, whole long, "
+                + ", ".join(f"{c} long" for c in LOST))
+
+
+def _finer_pairs(changes: DataFrame) -> DataFrame:
+    """Pairs with a common difference from their hub that may share enough of the hub and beyond it."""
+    others = _as_hub(changes.where("as_other"), F.col("left").alias("hub_left"), *[F.col(c).alias(f"hub_{c}") for c in LOST])
+    lost = sum(F.bit_count(F.col(c).bitwiseOR(F.col(f"hub_{c}"))) for c in LOST)
+    most = F.col("whole") - lost + F.least("left", "hub_left")
+    enough = most * (100 + PERCENT) >= PERCENT * (F.col("n_shingles") + F.col("hub_size"))
+    return _comparable(changes.where("as_far").join(others, "key").where(enough))
+
+
+def _different_keys(small: DataFrame) -> DataFrame:
+    """One key of all that have the same members, SMALL_KEY at most."""
+    members = F.array_sort(F.collect_list(F.struct("id", "n_shingles", "component"))).alias("members")
+    return small.groupBy("key").agg(members).groupBy("members").agg(F.min("key").alias("key")).select("key", F.inline("members"))
 
 
-def _as_hub(members: DataFrame) -> DataFrame:
+def _as_hub(members: DataFrame, *more: Column) -> DataFrame:
     return members.select("key", F.col("id").alias("hub"), F.col("n_shingles").alias("hub_size"),
-                          F.col("component").alias("hub_component"))
+                          F.col("component").alias("hub_component"), *more)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -333,7 +371,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = keys.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     mixed = stored("mixed-keys", hubs.join(mixed, "key", "left_semi").select("key", "members"))
-    small = placed.join(mixed.where(F.col("members") <= SMALL_KEY), "key", "left_semi")
+    small = _different_keys(placed.join(mixed.where(F.col("members") <= SMALL_KEY), "key", "left_semi"))
     pairs = _comparable(small.join(_as_hub(small), "key").where("id < hub"))
     # The hub of a large key is now the member with most links: few differ much from it.
     linked = hub_links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("linked"))
@@ -344,8 +382,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = pairs.union(_comparable(met))
     ids = met.select(F.col("hub").alias("a"), F.col("id").alias("b"))
     changes = stored("differences", _differences(met, _sets(_with_ids(texts, ids)), frequent))
-    finer = changes.where("as_far").join(_as_hub(changes.where("as_other")), "key")
-    pairs = stored("pairs", _likely(pairs.union(_comparable(finer)).distinct(), profile))
+    pairs = stored("pairs", _likely(pairs.union(_finer_pairs(changes)).distinct(), profile))
     links = stored("links", _verified(pairs, _sets(_with_ids(texts, pairs))))
     # What is left to join are the groups so far.
     for end in ("a", "b"):
