@@ -8,8 +8,8 @@ from dataclasses import replace
 import pytest
 
 from tripmart.operators import profile
-from tripmart.operators.features import filter_year
-from tripmart.plans import load, monthly
+from tripmart.operators.features import filter_year, silver_from_raw
+from tripmart.plans import bronze, load, monthly, quality
 from tripmart.sources.batches import NoReadableBatchError
 from tripmart.sources.storage import read_stored
 from tripmart.sources.tables import Delivery, TripTables
@@ -115,3 +115,25 @@ def test_profile_merges_a_batch_of_two_deliveries(spark):
     merged = month(first, second)
     assert (merged["row_count"], merged["null_counts"]["fare_amount"], merged["negative_fare_count"]) == (5, 1, 1)
     assert merged["numeric_stats"]["fare_amount"] == {"min": -4.0, "max": 9.5, "mean": 2.125, "stddev": 5.5734}
+
+
+def test_profile_goes_on_without_a_missing_delivery(spark, sf001, tmp_path):
+    (tmp_path / "trip_records.parquet").symlink_to(f"{sf001}/trip_records.parquet")
+    scanned = {(r.batch_year, r.batch_month): r for r in bronze.bronze_tolerant_scan(spark, str(tmp_path)).collect()}
+    assert len(scanned) == 15
+    assert all(r.readable == (year == 2023) and (r.error is None) == r.readable for (year, _), r in scanned.items())
+    profiled = bronze.bronze_profile(spark, str(tmp_path)).collect()
+    assert [r.status for r in profiled] == ["ok"] * 12 + ["error"] * 3
+    with pytest.raises(NoReadableBatchError):
+        bronze.bronze_tolerant_scan(spark, str(tmp_path / "nothing"))
+
+
+def test_each_raw_trip_is_in_silver_or_in_quarantine(spark, sf001, tmp_path):
+    rejected = quality.load_with_quarantine(spark, sf001, str(tmp_path))
+    stored = load.read_silver(spark, str(tmp_path / "silver"))
+    raw = TripTables.open(spark, sf001).records
+    assert rejected.count() > 0 and rejected.where("reject_reason IS NULL").count() == 0
+    assert stored.count() + rejected.count() == raw.count()
+    expected = silver_from_raw(raw, "").drop("silver_loaded_utc")
+    got = stored.select(*expected.columns)
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0

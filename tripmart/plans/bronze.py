@@ -2,7 +2,9 @@
 
 The expected batches are the twelve monthly files of 2023 and the three
 re-delivery months of early 2024.  A batch with no rows in any delivery
-is reported as an error, never silently skipped.
+is reported as an error, never silently skipped.  A delivery that is missing
+or unreadable is told of and passed over: its batches are errors, the others
+are profiled.
 """
 
 from __future__ import annotations
@@ -14,12 +16,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.config import report, run_dir
+from tripmart.config import prepare_session, report, run_dir
 from tripmart.operators import profile
 from tripmart.operators.conform import conform_bronze, conform_silver, union_by_name
 from tripmart.schema import BATCH_COLUMNS, RAW_COLUMNS
+from tripmart.sources.batches import scan_tolerant
 from tripmart.sources.reports import write_document
-from tripmart.sources.tables import TripTables
+from tripmart.sources.tables import TRIP_RECORDS, TRIP_RESEND, Delivery, TripTables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +32,14 @@ LAST_BATCH = (2024, 3)
 YEAR_BATCHES = ((2023, 1), (2023, 12))
 
 
-def _deliveries(spark: SparkSession, data_dir: str):
-    return TripTables.open(spark, data_dir).deliveries()
+def _deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
+    """The readable deliveries; raises ``NoReadableBatchError`` if there is none."""
+    names = (TRIP_RECORDS, TRIP_RESEND)
+    scan = scan_tolerant(prepare_session(spark), [(name, table_path(data_dir, name)) for name in names])
+    if len(scan.batches) < len(names):
+        for skipped in scan.errors.collect():
+            report(f"{skipped.status} delivery {skipped.batch}", skipped.error)
+    return scan.batches
 
 
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

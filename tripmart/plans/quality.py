@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.config import run_dir, utc_now_iso
 from tripmart.operators import quality
 from tripmart.operators.conform import conform_silver
-from tripmart.operators.features import silver_from_raw
-from tripmart.schema import BATCH_COLUMNS, CONFORMED_COLUMNS
+from tripmart.operators.features import add_trip_features, silver_from_raw
+from tripmart.schema import BATCH_COLUMNS, CONFORMED_COLUMNS, SILVER_COLUMNS
+from tripmart.plans.load import SILVER_PARTITIONS
 from tripmart.plans.silver import silver_trips
 from tripmart.sources.storage import read_stored, write_partitioned
 from tripmart.sources.tables import TripTables
@@ -24,12 +25,17 @@ def cleaning_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reject_counts(conformed, ["batch_month"]).orderBy("batch_month", "rule")
 
 
-def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected raw trips with their first failed rule, stored as the quarantine table."""
+def load_with_quarantine(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Split the year's raw trips into the tables ``silver`` and ``trip_quarantine`` below ``folder``.
+
+    Every raw trip ends up in one of them.  Returns the rejected ones, each with its first failed rule.
+    """
     conformed = conform_silver(TripTables.open(spark, data_dir).records, keep=BATCH_COLUMNS)
-    _, quarantined = quality.split_quarantine(conformed)
-    path = os.path.join(run_dir(spark, "quarantine"), "trip_quarantine")
+    clean, quarantined = quality.split_quarantine(conformed)
+    path = os.path.join(folder, "trip_quarantine")
     write_partitioned(quarantined, path, BATCH_COLUMNS)
+    silver = add_trip_features(clean.drop(*BATCH_COLUMNS), utc_now_iso()).select(*SILVER_COLUMNS)
+    write_partitioned(silver, os.path.join(folder, "silver"), SILVER_PARTITIONS)
     stored = read_stored(spark, path)
     return stored.select(
         *CONFORMED_COLUMNS,
@@ -38,6 +44,11 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw trips with their first failed rule; the clean ones are stored as silver in the same run."""
+    return load_with_quarantine(spark, data_dir, run_dir(spark, "quarantine"))
+
+
 def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated rows of the year's deliveries and how often each occurs."""
     records = TripTables.open(spark, data_dir).records
