@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripmart.llm import decontaminate, line_dedup, near_duplicates, quality, repeated_strings
@@ -208,3 +209,18 @@ def test_boilerplate_keeps_columns_of_any_name(spark):
     left = line_dedup.remove_boilerplate(docs)
     assert left.columns == [*docs.columns, "n_lines", "n_removed"]
     assert sorted(map(tuple, left.collect())) == [(i, text.removesuffix("\n" + footer), *rest, 3, 1) for i, text, *rest in rows]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 100])
+def test_hubs_are_the_first_of_each_shared_key(size):
+    """Rows of a key may end in another batch; repeated rows count once."""
+    rng = random.Random(size)
+    rows = sorted((rng.randrange(12), rng.randrange(4), 5) for _ in range(40)) + [(20, 1, 5), (20, 1, 5), (21, 1, 5)]
+    names = ["key", "id", "n_shingles"]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows[i:i + size]]) for i in range(0, len(rows), size)]
+    got = [tuple(r.values()) for batch in near_duplicates.with_hubs(iter([batches[0][:0], *batches])) for r in batch.to_pylist()]
+    different = sorted(set(rows))
+    members = Counter(key for key, _, _ in different)
+    first = {key: (i, n) for key, i, n in reversed(different)}
+    assert got == [(*r, *first[r[0]]) for r in different if members[r[0]] > 1]
+    assert list(near_duplicates.with_hubs(iter([]))) == []

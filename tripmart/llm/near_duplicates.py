@@ -12,9 +12,10 @@ ones last, so linked documents share a shingle early in that order:
   are the keys of frequent shingles.
 
 Documents with a common key are verified on their whole shingle sets, unless
-small bitmaps of the sets already show that they differ too much.  They are first compared with one member of the key only, its hub; what this links
-needs no further comparison, so a group of thousands of copies costs one
-comparison a copy.  What a small key still holds of different components is
+small bitmaps of the sets already show that they differ too much.  They are
+first compared with one member of the key only, its hub; what this links needs
+no further comparison, so a group of thousands of copies costs one comparison
+a copy.  What a small key still holds of different components is
 then compared in one go.  In a large key each member is described by how it
 differs from the hub: what a document that does not link with the hub has in
 common with another it links with is more than the hub explains, so differences
@@ -29,6 +30,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,7 @@ SMALL_KEY = 256
 #: 64-bit columns that say which shingles of its hub a document lacks.
 LOST_LONGS = 4
 LOST = [f"lost_{k}" for k in range(LOST_LONGS)]
+HUB_COLUMNS = ["key", "id", "n_shingles", "hub", "hub_size"]
 #: Ids that are sent to all tasks at most, 8 bytes each; more are joined.
 MOST_IDS = 1_000_000
 
@@ -143,43 +146,67 @@ def _profile(docs: DataFrame) -> DataFrame:
 def _signatures(docs: DataFrame, shared: Broadcast) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [signature_keys(shingle_set(text), *shared.value) for text in batch.column("text").to_pylist()]
+            sets = [shingle_set(text) for text in batch.column("text").to_pylist()]
+            keys = [signature_keys(s, *shared.value) for s in sets]
             if keys:
                 rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), batch.column("doc_id").take(pa.array(rows))],
-                    names=["key", "doc_id"])
+                    [pa.array(np.concatenate(keys).view(np.int64)), batch.column("doc_id").take(pa.array(rows)),
+                     pa.array(np.array([len(s) for s in sets], np.int32)[rows])],
+                    names=["key", "id", "n_shingles"])
 
-    return docs.mapInArrow(sign, f"key long, doc_id {dict(docs.dtypes)['doc_id']}")
+    return docs.mapInArrow(sign, f"key long, id {dict(docs.dtypes)['doc_id']}, n_shingles int")
 
 
-def _shared_only(signatures: DataFrame) -> DataFrame:
-    """Rows whose key occurs more than once: one shuffle, then a pass over sorted rows."""
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks()
-            keys = table.column("key").to_numpy()
-            same = keys[1:] == keys[:-1]
-            keep = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-            if rest is not None and len(keys) and rest_kept:
-                keep[0] = True
-            rest, rest_kept = table.slice(table.num_rows - 1).to_batches()[0], bool(keep[-1])
-            keep[-1] = False
-            yield from table.filter(pa.array(keep)).to_batches()
-        if rest is not None and rest_kept:
-            yield rest
-
-    ordered = signatures.repartition("key").sortWithinPartitions("key")
-    return ordered.mapInArrow(shared, signatures.schema)
-
-
-def _with_ids(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The texts that occur in ``pairs``."""
+def with_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose key occurs more than once, each with the first of its key as ``hub``, of ``hub_size`` shingles.
+
+    Rows come sorted by key; equal ones next to each other count once.
+    """
+    last = None  # held back until the next row tells whether its key is shared
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(c) for c in ("key", "id", "n_shingles")]
+        hubs = columns[1:]
+        if last is not None:
+            columns = [pa.concat_arrays([old, new]) for old, new in zip(last[:3], columns, strict=True)]
+            hubs = [pa.concat_arrays([old, new]) for old, new in zip(last[3:5], hubs, strict=True)]
+        keys, ids, sizes = columns
+        key, size = keys.to_numpy(), sizes.to_numpy()
+        same = key[1:] == key[:-1]
+        repeated = same & (size[1:] == size[:-1]) & pc.equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)
+        # The row held back stands first and brings its own hub, so each run's first entry holds the hub of all.
+        begin = np.maximum.accumulate(np.where(np.append(False, same), 0, np.arange(len(key))))
+        fresh = np.append(True, ~repeated)
+        rows = np.flatnonzero(fresh)
+        same = key[rows][1:] == key[rows][:-1]
+        shared = np.append(False, same) | np.append(same, False)
+        shared[0] |= last is not None and last[5]
+        table = [c.take(pa.array(rows)) for c in columns] + [h.take(pa.array(begin[rows])) for h in hubs]
+        last = [*(c[-1:] for c in table), bool(shared[-1])]
+        shared[-1] = False
+        yield pa.RecordBatch.from_arrays(table, names=HUB_COLUMNS).filter(pa.array(shared))
+    if last is not None and last[5]:
+        yield pa.RecordBatch.from_arrays(last[:5], names=HUB_COLUMNS)
+
+
+def _keys_with_hubs(signatures: DataFrame) -> DataFrame:
+    """Shared keys with their hubs: one shuffle, then a pass over sorted rows."""
+    ordered = signatures.repartition("key").sortWithinPartitions("key", F.xxhash64("id"), "id", "n_shingles")
+    kind = dict(signatures.dtypes)["id"]
+    return ordered.mapInArrow(with_hubs, f"key long, id {kind}, n_shingles int, hub {kind}, hub_size int")
+
+
+def _bounded(ids: DataFrame) -> DataFrame:
+    """``ids``, sent to all tasks if there are few enough."""
+    return F.broadcast(ids) if ids.count() <= MOST_IDS else ids
+
+
+def _with_ids(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` occurs in ``pairs``."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if ids.count() <= MOST_IDS:
-        ids = F.broadcast(ids)
-    return texts.join(ids, "doc_id", "left_semi")
+    return rows.join(_bounded(ids), "doc_id", "left_semi")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -207,6 +234,7 @@ def _likely(pairs: DataFrame, profile: DataFrame) -> DataFrame:
             keep = [may_link(a, n, b, m) for a, b, n, m in zip(x, y, *sizes, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    profile = _with_ids(profile, pairs)
     first = profile.select(F.col("doc_id").alias("a"), F.col("bits").alias("x"), F.col("n_shingles").alias("n_x"))
     second = profile.select(F.col("doc_id").alias("b"), F.col("bits").alias("y"), F.col("n_shingles").alias("n_y"))
     return pairs.join(second, "b").join(first, "a").mapInArrow(likely, pairs.select("a", "b").schema).distinct()
@@ -354,23 +382,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     known = profile.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     first = known.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = stored("copies", known.join(first, "digest").select("doc_id", "first", "n_shingles"))
-    keys = _shared_only(_signatures(texts.where("doc_id IS NOT NULL"), frequent))
-    keys = keys.join(copies.where("doc_id = first").select("doc_id", "n_shingles").distinct(), "doc_id")
-    keys = stored("keys-0", keys.select("key", F.col("doc_id").alias("id"), "n_shingles").distinct())
+    only_copies = copies.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("first")).alias("own")).where("NOT own")
+    different = texts.where("doc_id IS NOT NULL").join(_bounded(only_copies.select("doc_id")), "doc_id", "left_anti")
+    keys = stored("keys", _keys_with_hubs(_signatures(different, frequent)))
+    keys = keys.withColumns({c: F.col(c).cast("long") for c in ("n_shingles", "hub_size")})
 
     links = copies.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    hub = F.min_by(F.struct("id", "n_shingles"), F.xxhash64("id"))
-    hubs = keys.groupBy("key").agg(hub.alias("hub"), F.count("*").alias("members")).where("members > 1")
-    hubs = stored("hubs", hubs.select("key", "hub.id", "hub.n_shingles", "members", F.col("hub.id").alias("component")))
-    pairs = _comparable(keys.withColumn("component", F.col("id")).join(_as_hub(hubs), "key"))
-    pairs = stored("hub-pairs", _likely(pairs.distinct(), profile))
+    met = keys.select("id", "n_shingles", "hub", "hub_size", F.col("id").alias("component"), F.col("hub").alias("hub_component"))
+    pairs = stored("hub-candidates", _comparable(met).distinct())
+    pairs = stored("hub-pairs", _likely(pairs, profile))
     hub_links = stored("hub-links", _verified(pairs, _sets(_with_ids(texts, pairs))))
     links = links.union(hub_links)
     groups = stored("hub-groups", connected_components(links))
 
-    placed = keys.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    mixed = stored("mixed-keys", hubs.join(mixed, "key", "left_semi").select("key", "members"))
+    placed = keys.drop("hub", "hub_size").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    mixed = stored("mixed-keys", mixed.where("low <> high").select("key", "members"))
     small = _different_keys(placed.join(mixed.where(F.col("members") <= SMALL_KEY), "key", "left_semi"))
     pairs = _comparable(small.join(_as_hub(small), "key").where("id < hub"))
     # The hub of a large key is now the member with most links: few differ much from it.
@@ -382,7 +410,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = pairs.union(_comparable(met))
     ids = met.select(F.col("hub").alias("a"), F.col("id").alias("b"))
     changes = stored("differences", _differences(met, _sets(_with_ids(texts, ids)), frequent))
-    pairs = stored("pairs", _likely(pairs.union(_finer_pairs(changes)).distinct(), profile))
+    pairs = stored("candidates", pairs.union(_finer_pairs(changes)).distinct())
+    pairs = stored("pairs", _likely(pairs, profile))
     links = stored("links", _verified(pairs, _sets(_with_ids(texts, pairs))))
     # What is left to join are the groups so far.
     for end in ("a", "b"):
