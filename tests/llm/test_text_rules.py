@@ -69,7 +69,7 @@ def _plain_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
 
 
-@pytest.mark.parametrize("set_limit", [100_000, 0])
+@pytest.mark.parametrize("set_limit", [100_000, 3, 0])
 def test_contamination(spark, docs, texts, set_limit):
     items = {1: " ".join(texts[12].split()[:14]), 2: "one", 3: None, 4: "!!", 5: "É é x", 10: texts[15], 11: "never seen here"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")

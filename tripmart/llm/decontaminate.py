@@ -2,12 +2,13 @@
 
 The benchmark's word windows become a set of 64-bit keys.  Documents are
 scanned window by window against it; a hit counts only if its words equal the
-benchmark's.  A set of up to ``SET_LIMIT`` keys goes out with the tasks; a
-larger one stays a table that the windows are joined with.
+benchmark's.  Up to ``SET_LIMIT`` windows go out with the tasks; those of a
+larger benchmark stay a table.
 
 Every occurrence of a 10-word window holds each of its six 5-word parts, and
 one of these starts at a multiple of six words.  So only every sixth position
-is looked up at first, and only texts with such a part are scanned in full.
+is looked up at first, in the tasks or by a join, and only texts with such a
+part are scanned in full.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.config import run_dir
 from tripmart.llm.tables import id_and_text, keyed_rows, read_texts
 from tripmart.llm.words import ascii_lower, split_words, window_keys
 
 WINDOW = 10
+#: Windows that are sent to all tasks at most, counted once for each item that has them.
 SET_LIMIT = 100_000
 PART = 5
 #: What separates words once A-Z are in lower case: ASCII other than letters and digits.
@@ -37,11 +40,32 @@ def _part_key(at: Column, n: int) -> Column:
     return F.xxhash64(*[F.get(F.col("words"), at + k) for k in range(min(PART, n))])
 
 
+def _part_starts(n: int) -> Column:
+    """Positions of which each window of ``n`` words has the start of one part."""
+    last = F.size("words") - min(PART, n)
+    return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(n - min(PART, n) + 1))).otherwise(F.array().cast("array<int>"))
+
+
 def _may_hold(n: int, parts: list[int]) -> Column:
     """Whether a text can hold a window of ``n`` words, by the parts at every so many positions."""
-    last = F.size("words") - min(PART, n)
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(n - min(PART, n) + 1)))
-    return F.coalesce(F.exists(starts, lambda at: _part_key(at, n).isin(parts)), F.lit(False))
+    return F.exists(_part_starts(n), lambda at: _part_key(at, n).isin(parts))
+
+
+def _benchmark_parts(windows: DataFrame, n: int) -> DataFrame:
+    """Distinct ``key`` of all parts of the windows of ``n`` words."""
+    starts = F.explode(F.sequence(F.lit(0), F.lit(n - min(PART, n)))).alias("at")
+    passages = windows.where(F.col("n") == n).select(F.split("passage", " ").alias("words"), starts)
+    return passages.select(_part_key(F.col("at"), n).alias("key")).distinct()
+
+
+def _rows_with_parts(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
+    """``row`` of each of the ``texts`` (``row``, ``words``) that may hold a window of one of these lengths."""
+    found = None
+    for n in lengths:
+        keys = texts.select("row", F.explode(F.transform(_part_starts(n), lambda at: _part_key(at, n))).alias("key"))
+        rows = keys.join(_benchmark_parts(windows, n), "key", "left_semi").select("row")
+        found = rows if found is None else found.union(rows)
+    return found.distinct()
 
 
 def _passage(at: Column, n: Column | int) -> Column:
@@ -74,35 +98,44 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     windows of a benchmark item without id count, but it is not among ``items``.
     """
     spark = docs.sparkSession
-    windows = benchmark_windows(benchmark, window)
-    keys = windows.select("n", "key").distinct().limit(set_limit + 1).collect()
-    lengths = sorted({k.n for k in keys}) if len(keys) <= set_limit else list(range(1, window + 1))
+    folder = run_dir(spark, "contamination")
+    benchmark_windows(benchmark, window).write.parquet(f"{folder}/windows")
+    windows = spark.read.parquet(f"{folder}/windows")
+    # Short items are few in most benchmarks, and their windows stand at more positions: they are sent first.
+    sent, joined, total = [], [], 0
+    for n, count in sorted(map(tuple, windows.groupBy("n").count().collect())):
+        total += count
+        (sent if total <= set_limit else joined).append(n)
+    keys = windows.where(F.col("n").isin(sent)).select("n", "key").distinct().collect()
 
     def candidates(n: int) -> Column:
         found = F.transform(window_keys(F.col("hashes"), n), lambda key, i: F.struct(
             i.alias("begin"), F.lit(n).alias("n"), key.alias("key")))
-        if len(keys) <= set_limit:
+        if n in sent:
             found = F.filter(found, lambda w: w["key"].isin([k.key for k in keys if k.n == n]))
         return F.transform(found, lambda w: F.struct(w["begin"], w["n"], w["key"], _passage(w["begin"], n).alias("passage")))
 
-    scanned = _with_words(id_and_text(docs)).select("doc_id", "words", F.size("words").cast("long").alias("n_words"))
-    if len(keys) <= set_limit:
-        may_hold = F.lit(False)
-        for n in lengths:
-            starts = F.explode(F.sequence(F.lit(0), F.lit(n - min(PART, n)))).alias("at")
-            passages = windows.where(F.col("n") == n).select(F.split("passage", " ").alias("words"), starts)
-            parts = passages.select(_part_key(F.col("at"), n).alias("key")).distinct()
-            may_hold |= _may_hold(n, [p.key for p in parts.collect()])
-        scanned = scanned.withColumn("words", F.when(may_hold, F.col("words")).otherwise(F.array().cast("array<string>")))
-    scanned = _with_hashes(scanned).withColumn("row", F.monotonically_increasing_id())
+    texts = id_and_text(docs).withColumn("row", F.monotonically_increasing_id())
+    if joined:  # rows are looked up again, so their numbers have to last
+        texts.write.parquet(f"{folder}/texts")
+        texts = spark.read.parquet(f"{folder}/texts")
+    scanned = _with_words(texts).select("row", "doc_id", "words", F.size("words").cast("long").alias("n_words"))
+    may_hold = F.lit(False)
+    for n in sent:
+        may_hold |= _may_hold(n, [p.key for p in _benchmark_parts(windows, n).collect()])
+    if joined:
+        near = _rows_with_parts(scanned, windows, joined).withColumn("near", F.lit(True))
+        scanned = scanned.join(near, "row", "left")
+        may_hold |= F.col("near").isNotNull()
+    scanned = scanned.withColumn("words", F.when(may_hold, F.col("words")).otherwise(F.array().cast("array<string>")))
     none = F.array().cast("array<struct<begin:int,n:int,key:bigint,passage:string>>")
-    scanned = scanned.select("row", "doc_id", "n_words",
-                             F.explode_outer(F.concat(none, *map(candidates, lengths))).alias("w"))
-    scanned = scanned.select("row", "doc_id", "n_words", "w.*")
+    scanned = _with_hashes(scanned).select(
+        "row", "doc_id", "n_words", F.explode_outer(F.concat(none, *map(candidates, [*sent, *joined]))).alias("w"))
+    # Texts without candidates keep one row; its key is the row's own, so that these rows spread over all tasks.
+    scanned = scanned.select("row", "doc_id", "n_words", "w.begin", F.coalesce("w.n", F.lit(0)).alias("n"),
+                             F.coalesce("w.key", "row").alias("key"), F.coalesce("w.passage", F.lit("")).alias("passage"))
     windows = windows.withColumn("found", F.lit(True))
-    if len(keys) <= set_limit:  # each key has few items, so the table is bounded too
-        windows = F.broadcast(spark.createDataFrame(windows.collect(), windows.schema))
-    hits = scanned.join(windows, ["n", "key", "passage"], "left")
+    hits = scanned.join(windows if joined else F.broadcast(windows), ["n", "key", "passage"], "left")
     found = hits.groupBy("row", "doc_id", "n_words").agg(
         F.collect_set("item_id").alias("items"),
         F.array_sort(F.collect_set(F.when(F.col("found"), F.struct(
