@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import aggregate as agg
 from tripmart.operators import model as tip
+from tripmart.operators.features import filter_year
 from tripmart.plans import model as tip_jobs
 from tripmart.plans.silver import silver_trips
 
@@ -164,3 +165,18 @@ def test_scoring_without_a_model_fails_clearly(spark, sf001, monkeypatch):
     monkeypatch.setattr(tip_jobs, "model_path", lambda spark, data_dir: missing)
     with pytest.raises(FileNotFoundError, match="tip_model_training"):
         tip_jobs.tip_scoring(spark, sf001)
+
+
+def test_the_split_derives_each_trip_once(spark, sf001, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    trips = silver_trips(spark, sf001)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(tip_jobs, "silver_trips", lambda *_: trips.mapInArrow(counted, trips.schema))
+    train, test = tip_jobs._split_trips(spark, sf001)
+    assert train.count() + test.count() == filter_year(trips, tip_jobs.MODEL_YEAR).count()
+    assert seen.value == trips.count()
