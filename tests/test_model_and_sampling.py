@@ -180,3 +180,9 @@ def test_the_split_derives_each_trip_once(spark, sf001, monkeypatch):
     train, test = tip_jobs._split_trips(spark, sf001)
     assert train.count() + test.count() == filter_year(trips, tip_jobs.MODEL_YEAR).count()
     assert seen.value == trips.count()
+
+
+def test_the_fitted_model_does_not_depend_on_how_its_rows_are_stored(spark):
+    rows = spark.range(20_000).select((F.xxhash64("id") % 1000 / 10.0).alias(tip.LABEL), (F.xxhash64("id", F.lit(1)) % 9973 / 7.0).alias("x"))
+    trees = [tip.fit_tip_model(rows.repartition(n), ["x"], max_iter=1, max_depth=3).stages[1].toDebugString for n in (1, 5)]
+    assert trees[0].split("\n")[1:] == trees[1].split("\n")[1:]
