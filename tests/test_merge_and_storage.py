@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from tripmart.operators.upsert import MergeConflictError, check_merge, merge_by_key
-from tripmart.plans.load import SILVER_PARTITIONS, merge_silver, publish_tables
+from tripmart.plans.load import SILVER_PARTITIONS, load_silver, merge_silver, publish_tables
 from tripmart.sources.storage import (
     TableNotReadyError,
     is_committed,
@@ -156,3 +157,12 @@ def test_table_set_aside_by_a_stopped_swap_is_put_back(spark, tmp_path):
     assert storage.read_stored(spark, path).count() == 5
     storage.write_overwrite(spark.range(7), path)
     assert storage.read_stored(spark, path).count() == 7
+
+
+def test_row_keys_are_stored_in_little_more_than_half_their_length(spark, sf001):
+    path = os.path.join(tempfile.mkdtemp(), "silver")
+    load_silver(spark, sf001, path)
+    files = [pq.ParquetFile(os.path.join(root, name)).metadata for root, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+    keys = [group.column(i) for file in files for group in map(file.row_group, range(file.num_row_groups))
+            for i in range(group.num_columns) if group.column(i).path_in_schema == "row_id"]
+    assert sum(key.total_compressed_size for key in keys) < 0.7 * 64 * sum(key.num_values for key in keys)
