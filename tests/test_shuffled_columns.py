@@ -47,3 +47,10 @@ def test_matched_keys_are_read_from_the_target_once(spark):
     matched = checked_matches(target, target.where(F.col("k") == "b"), "k")
     assert [r.k for r in matched.collect()] == ["b"]
     assert matched.inputFiles()
+
+
+def test_stored_inputs_give_the_same_sample(spark, sf001):
+    trips = silver_trips(spark, sf001, "t")
+    inputs = tip_jobs.stored_inputs(trips)
+    chosen = [sorted(r[0] for r in tip_jobs.sample_trips(rows, 500).select("_content").collect()) for rows in (trips, inputs)]
+    assert chosen[0] == chosen[1] and 300 < len(chosen[0]) < 700
