@@ -49,6 +49,11 @@ def test_matched_keys_are_read_from_the_target_once(spark):
     assert matched.inputFiles()
 
 
+def test_scoring_derives_trips_once(spark, sf001):
+    rows = tip_jobs.scoring_rows(spark, sf001)
+    assert not [file for file in rows.inputFiles() if "trip_records" in file]
+
+
 def test_stored_inputs_give_the_same_sample(spark, sf001):
     trips = silver_trips(spark, sf001, "t")
     inputs = tip_jobs.stored_inputs(trips)
