@@ -34,6 +34,24 @@ def test_sample_takes_the_rows_that_the_seed_decides(spark, sf001):
     assert sorted(map(str, sample.collect())) == sorted(map(str, want.collect()))
 
 
+def test_rows_stay_in_place_while_repeats_are_found(spark, sf001, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = TripTables.open(spark, sf001).records
+        assert "SortMergeJoin" not in plan_text(quality.perhaps_repeated(records, records.columns), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_more_repeats_than_are_sent_give_the_same_rows(spark, sf001, monkeypatch):
+    records = TripTables.open(spark, sf001).records
+    records = records.union(records.limit(50))
+    found = quality.repeated_rows(records, ["VendorID"]).groupBy("copies").count().collect()
+    monkeypatch.setattr(quality, "MOST_SENT", 0)
+    assert sorted(quality.repeated_rows(records, ["VendorID"]).groupBy("copies").count().collect()) == sorted(found)
+
+
 def test_silver_is_derived_after_its_rows_are_spread(spark, sf001, capsys):
     raw = TripTables.open(spark, sf001).records
     text = plan_text(silver_by_month(raw, "t"), capsys)
