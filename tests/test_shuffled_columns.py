@@ -11,6 +11,7 @@ from tripmart.operators.features import silver_by_month
 from tripmart.operators.upsert import checked_matches
 from tripmart.plans import model as tip_jobs
 from tripmart.plans.silver import silver_trips
+from tripmart.sources.storage import write_overwrite
 from tripmart.sources.tables import TripTables
 
 
@@ -44,6 +45,23 @@ def test_rows_stay_in_place_while_repeats_are_found(spark, sf001, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_rows_stay_in_place_while_a_sample_is_taken(spark, sf001, capsys, monkeypatch):
+    plans = {}
+
+    def write(frame, path):
+        plans[path.rsplit("/", 1)[1]] = plan_text(frame, capsys)
+        return write_overwrite(frame, path)
+
+    monkeypatch.setattr(tip_jobs, "write_overwrite", write)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tip_jobs.sample_trips(silver_trips(spark, sf001, "t"), 500)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plans["trips"]
+
+
 def test_more_repeats_than_are_sent_give_the_same_rows(spark, sf001, monkeypatch):
     records = TripTables.open(spark, sf001).records
     records = records.union(records.limit(50))
